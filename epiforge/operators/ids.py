@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiforge.session import bounded_broadcast, materialize
+from epiforge.session import materialize
 
 # Inputs proven to hold at most this many rows are numbered in one task.
 SINGLE_TASK_ROWS = 200_000
@@ -60,7 +60,10 @@ def assign_ids(
         group_cols = list(group_cols)
         rest = [c for c in order_cols if c not in group_cols]
         counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-        offsets = bounded_broadcast(_running_offsets(counts, group_cols).drop("_n"))
+        # No forced broadcast: the offsets' size is only known at run time, so
+        # adaptive execution picks the join; the join's hash partitioning on
+        # the group keys is reused by the window below (one shuffle).
+        offsets = _running_offsets(counts, group_cols).drop("_n")
         within = Window.partitionBy(*group_cols).orderBy(*rest)
         numbered = df.join(offsets, group_cols, "inner").withColumn(
             id_col, (start_col + F.col("_off") + F.row_number().over(within) - 1).cast(id_type)

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiforge.session import materialize
 from epiforge.sources.files import count_rows, read_input
 
 # Seed inputs of fixed size; their row counts bound every dimension built from them.
@@ -31,6 +32,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self._tables: dict[str, DataFrame] = {}
+        self._place_ids: dict[tuple, tuple[DataFrame, int]] = {}
 
     def table(self, name: str) -> DataFrame:
         """A landed table (the lazy DataFrame is created once per name)."""
@@ -44,6 +46,29 @@ class Inputs:
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
+        """Dimension tables; the ones with deep lineage are checkpointed once.
+
+        They are seed-sized, so the checkpoint is a few kilobytes, and every
+        later plan reads a small scan instead of re-deriving (and
+        re-optimising) the whole dimension build.
+        """
         from epiforge.plans.dimensions import build_dimensions
 
-        return build_dimensions(self)
+        built = build_dimensions(self)
+        for name in ("country",):
+            built[name] = materialize(built[name].coalesce(1))
+        return built
+
+    def place_ids(self, feeds) -> tuple[DataFrame, int]:
+        """Raw place text -> id_country over the given feeds, checkpointed, with its row count.
+
+        Resolution runs once on the distinct texts of all the feeds; the row
+        count is the proven bound behind broadcasting the map.
+        """
+        key = tuple(spec.feed for spec in feeds)
+        if key not in self._place_ids:
+            from epiforge.plans.feeds import place_country_ids, raw_places
+
+            ids = materialize(place_country_ids(self, raw_places(self, feeds)).coalesce(1))
+            self._place_ids[key] = (ids, ids.count())
+        return self._place_ids[key]

@@ -27,6 +27,7 @@ from epiforge.functions import as_of_literal, is_csv_member, parse_count, parse_
 from epiforge.operators.resolve import attach_country_id, disease_id_column, resolve_places
 from epiforge.operators.rollup import all_present, sum_measures
 from epiforge.plans.context import Inputs
+from epiforge.session import bounded_broadcast
 from epiforge.sources.files import read_input
 
 ALL_MEASURES = ("confirmed", "deaths", "recovered", "active", "total_tests")
@@ -98,12 +99,29 @@ def place_country_ids(inputs: Inputs, places: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(parsed: DataFrame, spec: FeedSpec, inputs: Inputs) -> DataFrame:
-    """Parsed feed rows -> one fact row per (_date, id_country) with summed measures."""
+def raw_places(inputs: Inputs, feeds) -> DataFrame:
+    """Distinct raw place texts of the given feeds (rows of read members only)."""
+    out = None
+    for spec in feeds:
+        part = (
+            inputs.table(spec.table).filter(member_filter(spec))
+            .select(F.col(spec.place_col).alias("place")).distinct()
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.distinct()
+
+
+def roll_up(parsed: DataFrame, spec: FeedSpec, inputs: Inputs, feeds=None) -> DataFrame:
+    """Parsed feed rows -> one fact row per (_date, id_country) with summed measures.
+
+    ``feeds`` names the feeds whose places are resolved together (one
+    resolution shared by a multi-feed load); by default just this one.
+    """
     measures = spec.measure_names
     complete = parsed.filter(all_present(["_date", *measures]))
     per_place = sum_measures(complete, ["_date", "place"], measures)
-    ids = place_country_ids(inputs, per_place.select("place"))
+    ids, n_ids = inputs.place_ids(feeds or (spec,))
+    ids = bounded_broadcast(ids, n_ids)
     per_country = sum_measures(per_place.join(ids, "place", "inner"), ["_date", "id_country"], measures)
     tagged = disease_id_column(
         per_country, inputs.dims["disease"], spec.disease, inputs.bounds["disease_catalog"]
@@ -116,10 +134,10 @@ def roll_up(parsed: DataFrame, spec: FeedSpec, inputs: Inputs) -> DataFrame:
     )
 
 
-def clean_feed(inputs: Inputs, spec: FeedSpec) -> DataFrame:
+def clean_feed(inputs: Inputs, spec: FeedSpec, feeds=None) -> DataFrame:
     """One feed, cleaned and rolled up."""
     raw = inputs.table(spec.table).filter(member_filter(spec))
-    return roll_up(parse_feed(raw, spec), spec, inputs)
+    return roll_up(parse_feed(raw, spec), spec, inputs, feeds)
 
 
 def clean_covid(spark: SparkSession, data_dir: str) -> DataFrame:

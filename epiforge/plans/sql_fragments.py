@@ -166,3 +166,46 @@ SELECT r._date, CAST(i.id_country AS INTEGER) AS id_country,
 FROM raw r JOIN codes c ON c.place = r.place JOIN country_ids i ON i.iso_code = c.iso_code
 WHERE r._date IS NOT NULL AND {present}
 GROUP BY r._date, i.id_country"""
+
+
+FEED_PLACES_SQL = """SELECT country_region AS place FROM covid_daily
+UNION ALL SELECT country FROM h1n1_reports
+UNION ALL SELECT country FROM sars_reports
+UNION ALL SELECT location FROM mpox_reports"""
+
+
+def _feed_facts(feed: str) -> str:
+    table, place, measures, member = FEEDS[feed]
+    present = dict(measures)
+    cols = []
+    for m in ("confirmed", "deaths", "recovered", "active", "total_tests"):
+        if m in present:
+            cols.append(f"CAST(CAST(sum(r.{m}) AS BIGINT) AS DECIMAL(20,0)) AS {m}")
+        else:
+            cols.append(f"CAST(NULL AS DECIMAL(20,0)) AS {m}")
+    cond = " AND ".join(f"r.{m} IS NOT NULL" for m in present)
+    return f"""SELECT r._date, {', '.join(cols)},
+       CAST((SELECT min(id_disease) FROM disease WHERE name = '{feed}') AS INTEGER) AS id_disease,
+       CAST(i.id_country AS INTEGER) AS id_country
+FROM ({parsed_feed_sql(feed)}) r JOIN codes c ON c.place = r.place JOIN country_ids i ON i.iso_code = c.iso_code
+WHERE r._date IS NOT NULL AND {cond}
+GROUP BY r._date, i.id_country"""
+
+
+# Dimensions, place codes, then ``facts`` (unnumbered) and ``statement`` (numbered).
+STATEMENT_CTES = f"""{DIMENSION_CTES},
+{resolve_cte(FEED_PLACES_SQL)},
+facts AS (
+{_feed_facts('covid')}
+UNION ALL
+{_feed_facts('h1n1')}
+UNION ALL
+{_feed_facts('sars')}
+UNION ALL
+{_feed_facts('monkeypox')}
+),
+statement AS (
+  SELECT CAST(row_number() OVER (ORDER BY id_disease, _date, id_country) AS BIGINT) AS id_statement,
+         _date, confirmed, deaths, recovered, active, total_tests, id_disease, id_country
+  FROM facts
+)"""

@@ -63,10 +63,15 @@ def bounded_broadcast(df: DataFrame, bound: int | None = None,
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+    """Cut lineage by writing ``df`` once to the shared folder and reading it back.
 
-    Survives executor loss (unlike a local checkpoint) and freezes
-    non-deterministic partitioning for later steps.
+    One job (a reliable ``checkpoint()`` computes its plan twice), the files
+    survive executor loss (unlike a local checkpoint), and later plans start
+    from a plain Parquet scan - with statistics, pruning and pushdown -
+    instead of re-deriving and re-optimising the whole lineage. Each call
+    writes a new folder named for this run; nothing is overwritten.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/epiforge-stage/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

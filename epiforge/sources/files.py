@@ -13,8 +13,16 @@ from pyspark.sql import types as T
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed input table (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One landed input table (``<data_dir>/<name>.parquet``).
+
+    Known tables are read with their declared schema (no footer inference).
+    """
+    from epiforge.schemas import INPUT_SCHEMAS
+
+    reader = spark.read
+    if name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_feed_csv(spark: SparkSession, path, columns: Sequence[str] | None = None) -> DataFrame:
