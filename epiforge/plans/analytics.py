@@ -210,3 +210,99 @@ def approx_new_case_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"),
         "n_values",
     )
+
+
+def growth_phases(daily: DataFrame, min_points: int = 5) -> DataFrame:
+    """Mark outbreak waves: maximal runs of reports whose new cases keep rising.
+
+    A report belongs to a growth phase while its new confirmed cases are
+    positive and its trailing 7-day mean of new cases is above that of the
+    previous report. Consecutive such reports form one wave (numbered from
+    1 per series); waves with fewer than ``min_points`` reports are dropped.
+    """
+    from pyspark.sql import Window
+
+    smoothed = trailing_days_mean(daily, SERIES, "_date", "new_confirmed", 7, "_avg7", "_n7")
+    w = Window.partitionBy(*SERIES).orderBy("_date")
+    growing = smoothed.withColumn(
+        "_growing",
+        (F.col("new_confirmed") > 0) & (F.col("_avg7") > F.lag("_avg7").over(w)),
+    ).withColumn("_growing", F.coalesce("_growing", F.lit(False)))
+    starts = growing.withColumn(
+        "_start", (F.col("_growing") & ~F.coalesce(F.lag("_growing").over(w), F.lit(False))).cast("int")
+    )
+    waves = starts.withColumn("wave", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    phase = waves.filter(F.col("_growing"))
+    sizes = phase.groupBy(*SERIES, "wave").agg(F.count(F.lit(1)).alias("_points"))
+    return phase.join(sizes.filter(F.col("_points") >= min_points), [*SERIES, "wave"], "left_semi")
+
+
+def doubling_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case doubling time of each outbreak wave, from a log-linear fit of the running total.
+
+    Within each growth phase, ln(confirmed) is regressed on the day number
+    with Spark's ``regr_*`` aggregates (one pass, partial aggregation); the
+    doubling time is ln 2 over the slope. Output per (disease, country,
+    wave): wave start and end, points, daily growth rate, doubling days
+    (NULL when the fit does not grow) and the fit's R^2.
+    """
+    inputs = Inputs(spark, data_dir)
+    facts = facts_frame(inputs).select(*SERIES, "_date", "confirmed", "deaths")
+    daily = increments(facts, SERIES, "_date", {"confirmed": "new_confirmed"})
+    phase = growth_phases(daily).filter(F.col("confirmed") > 0)
+    day_no = F.datediff(F.col("_date"), F.lit("1970-01-01").cast("date")).cast("double")
+    y = F.log(F.col("confirmed").cast("double"))
+    fit = phase.groupBy(*SERIES, "wave").agg(
+        F.min("_date").alias("wave_start"),
+        F.max("_date").alias("wave_end"),
+        F.count(F.lit(1)).alias("points"),
+        F.regr_slope(y, day_no).alias("growth_rate"),
+        F.regr_r2(y, day_no).alias("r2"),
+    )
+    return fit.select(
+        *SERIES, F.col("wave").cast("int"), "wave_start", "wave_end", F.col("points").cast("bigint"),
+        "growth_rate",
+        F.when(F.col("growth_rate") > 0, F.log(F.lit(2.0)) / F.col("growth_rate")).alias("doubling_days"),
+        "r2",
+    )
+
+
+def forecast_weekly_cases(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Next week's new confirmed cases per country and disease from a linear trend.
+
+    Weekly new cases are the change of the running total between the last
+    reports of consecutive weeks. A least-squares line through the last
+    ``weeks`` weekly values (``regr_slope``/``regr_intercept``) is extended
+    one week ahead and floored at 0; with a single week the forecast repeats
+    it.
+    """
+    from pyspark.sql import Window
+
+    inputs = Inputs(spark, data_dir)
+    facts = facts_frame(inputs).filter(F.col("confirmed").isNotNull()).withColumn(
+        "week_start", F.date_trunc("week", "_date").cast("date")
+    )
+    weekly = latest_per_series(facts, [*SERIES, "week_start"], "_date", ["confirmed"])
+    w = Window.partitionBy(*SERIES).orderBy("week_start")
+    weekly = weekly.withColumn("new_confirmed", F.col("confirmed") - F.lag("confirmed").over(w)).filter(
+        F.col("new_confirmed").isNotNull()
+    )
+    recent = weekly.withColumn("_age", F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("week_start").desc())))
+    recent = recent.filter(F.col("_age") <= weeks)
+    x = F.datediff(F.col("week_start"), F.lit("1970-01-05").cast("date")).cast("double") / 7.0
+    y = F.col("new_confirmed").cast("double")
+    fit = recent.groupBy(*SERIES).agg(
+        F.max("week_start").alias("last_week_start"),
+        F.count(F.lit(1)).alias("weeks_used"),
+        F.regr_slope(y, x).alias("_slope"),
+        F.regr_intercept(y, x).alias("_icpt"),
+        F.max_by(y, F.col("week_start")).alias("_last"),
+    )
+    next_week = F.date_add("last_week_start", 7)
+    next_x = F.datediff(next_week, F.lit("1970-01-05").cast("date")).cast("double") / 7.0
+    trend = F.coalesce(F.col("_icpt") + F.col("_slope") * next_x, F.col("_last"))
+    return fit.select(
+        *SERIES, "last_week_start", next_week.alias("forecast_week_start"),
+        F.col("weeks_used").cast("int"),
+        F.greatest(trend, F.lit(0.0)).alias("forecast_new_confirmed"),
+    )

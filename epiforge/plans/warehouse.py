@@ -224,3 +224,62 @@ def export_statements_json(spark: SparkSession, data_dir: str, out_dir: str | No
     written = spark.read.parquet(store.write("statement_json_records", records))
     written.select("json").write.mode("errorifexists").text(path)
     return written
+
+
+# --------------------------------------------------------------------------- constraints
+
+
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, unique, foreign-key and type-bound violations over the seven tables."""
+    from epiforge.operators.checks import check_bounds, check_foreign_key, check_not_null, check_unique
+
+    keys = {
+        "disease": ["id_disease"], "climat_type": ["id_climat_type"], "continent": ["id_continent"],
+        "region": ["id_region"], "country": ["id_country"],
+        "country_climat_type": ["id_climat_type", "id_country"], "statement": ["id_statement"],
+    }
+    mandatory = {
+        "disease": ["id_disease", "name", "is_pandemic"],
+        "climat_type": ["id_climat_type", "name"],
+        "continent": ["id_continent", "name"],
+        "region": ["id_region", "name"],
+        "country": ["id_country", "name", "iso_code", "population", "id_continent"],
+        "country_climat_type": ["id_climat_type", "id_country"],
+        "statement": ["id_statement", "_date", "confirmed", "deaths", "id_disease"],
+    }
+    lengths = {
+        "disease": {"name": 50}, "continent": {"name": 50}, "region": {"name": 50},
+        "country": {"name": 50, "iso_code": 5},
+        "climat_type": {"name": 255, "description": 255},
+    }
+    decimals = {
+        "country": {"pib": (18, 2)},
+        "statement": {m: (20, 0) for m in ALL_MEASURES},
+    }
+    parts = []
+    for t, df in tables.items():
+        parts.append(check_not_null(df, t, keys[t], mandatory[t]))
+        parts.append(check_unique(df, t, keys[t], keys[t]))
+        if t in lengths or t in decimals:
+            parts.append(check_bounds(df, t, keys[t], lengths.get(t, {}), decimals.get(t, {})))
+    parts.append(check_unique(tables["continent"], "continent", keys["continent"], ["name"]))
+    parts.append(check_unique(tables["climat_type"], "climat_type", keys["climat_type"], ["name"]))
+    fks = (
+        ("country", "id_continent", "continent", "id_continent"),
+        ("country", "id_region", "region", "id_region"),
+        ("country_climat_type", "id_country", "country", "id_country"),
+        ("country_climat_type", "id_climat_type", "climat_type", "id_climat_type"),
+        ("statement", "id_disease", "disease", "id_disease"),
+        ("statement", "id_country", "country", "id_country"),
+    )
+    for child, col, parent, pk in fks:
+        parts.append(check_foreign_key(tables[child], child, keys[child], col, tables[parent], pk))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint checks over all seven built tables; a correct build gives no rows."""
+    return constraint_violations(warehouse_frames(Inputs(spark, data_dir)))

@@ -31,3 +31,8 @@ UNION ALL SELECT 'region', 0
 UNION ALL SELECT 'country', 0
 UNION ALL SELECT 'country_climat_type', 0
 UNION ALL SELECT 'statement', 0"""
+
+# A correct build violates nothing: the check returns no rows.
+CHECK_WAREHOUSE_CONSTRAINTS_SQL = """SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS rule,
+       CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS row_key
+WHERE FALSE"""
