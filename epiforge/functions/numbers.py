@@ -25,7 +25,9 @@ def parse_count(c) -> Column:
     toward zero. NULL, empty text, junk, NaN, thousands separators and values
     outside the 64-bit range all give NULL.
     """
-    return F.trim(_col(c).cast("string")).try_cast(_DECIMAL_TEXT).try_cast("bigint")
+    text = F.trim(_col(c).cast("string"))
+    # Plain integers (the common case) cast directly; only the rest pay for decimal parsing.
+    return F.coalesce(text.try_cast("bigint"), text.try_cast(_DECIMAL_TEXT).try_cast("bigint"))
 
 
 def parse_money(c, strict: bool = True) -> Column:

@@ -66,18 +66,9 @@ def attach_country_id(place_codes: DataFrame, country: DataFrame, country_bound:
 def disease_id_column(df: DataFrame, disease: DataFrame, name: str, disease_bound: int | None = None) -> DataFrame:
     """Add ``id_disease`` for the disease called ``name``; an unknown name is an error.
 
-    The lookup stays in the plan (a broadcast join on the name) rather than
-    being fetched to the driver.
+    The id is a scalar subquery over the (seed-sized) disease table, so the
+    lookup stays in the plan and runs once, not per row or on the driver.
     """
-    lookup = bounded_broadcast(
-        disease.filter(F.col("name") == F.lit(name))
-        .groupBy("name")
-        .agg(F.min("id_disease").alias("_id_disease"))
-        .withColumnRenamed("name", "_disease_name"),
-        disease_bound,
-    )
-    joined = df.withColumn("_disease_name", F.lit(name)).join(lookup, "_disease_name", "left")
-    checked = F.coalesce(
-        F.col("_id_disease"), F.raise_error(F.lit(f"unknown disease: {name}")).cast("int")
-    )
-    return joined.withColumn("id_disease", checked.cast("int")).drop("_disease_name", "_id_disease")
+    found = disease.filter(F.col("name") == F.lit(name)).agg(F.min("id_disease")).scalar()
+    checked = F.coalesce(found, F.raise_error(F.lit(f"unknown disease: {name}")).cast("int"))
+    return df.withColumn("id_disease", checked.cast("int"))

@@ -27,7 +27,7 @@ from epiforge.functions import as_of_literal, is_csv_member, parse_count, parse_
 from epiforge.operators.resolve import attach_country_id, disease_id_column, resolve_places
 from epiforge.operators.rollup import all_present, sum_measures
 from epiforge.plans.context import Inputs
-from epiforge.session import bounded_broadcast
+from epiforge.session import bounded_broadcast, materialize
 from epiforge.sources.files import read_input
 
 ALL_MEASURES = ("confirmed", "deaths", "recovered", "active", "total_tests")
@@ -114,14 +114,15 @@ def raw_places(inputs: Inputs, feeds) -> DataFrame:
 def roll_up(parsed: DataFrame, spec: FeedSpec, inputs: Inputs, feeds=None) -> DataFrame:
     """Parsed feed rows -> one fact row per (_date, id_country) with summed measures.
 
-    ``feeds`` names the feeds whose places are resolved together (one
-    resolution shared by a multi-feed load); by default just this one.
+    The per-(date, place) pre-aggregate is written once to the shared folder:
+    it is far smaller than the feed, it feeds both the place resolution and
+    the final roll-up (so the raw feed is scanned once), and its row count is
+    the proven bound behind broadcasting the place map.
     """
     measures = spec.measure_names
     complete = parsed.filter(all_present(["_date", *measures]))
-    per_place = sum_measures(complete, ["_date", "place"], measures)
-    ids, n_ids = inputs.place_ids(feeds or (spec,))
-    ids = bounded_broadcast(ids, n_ids)
+    per_place = materialize(sum_measures(complete, ["_date", "place"], measures))
+    ids = bounded_broadcast(place_country_ids(inputs, per_place.select("place")), per_place.count())
     per_country = sum_measures(per_place.join(ids, "place", "inner"), ["_date", "id_country"], measures)
     tagged = disease_id_column(
         per_country, inputs.dims["disease"], spec.disease, inputs.bounds["disease_catalog"]
