@@ -42,9 +42,10 @@ def assign_ids(
     With ``group_cols`` (a non-null prefix of the order whose groups are
     bounded, such as disease and date for facts) rows are counted per group,
     the counts turned into offsets, and ``row_number`` runs inside each group.
-    Without it the rows are range-partitioned on the order, checkpointed so
-    that partition membership is fixed, counted per partition, and each row
-    gets its partition's offset plus its position inside the partition.
+    Without it the rows are range-partitioned on the order and sorted within
+    partitions; each row's partition and position are recorded in the same
+    stage and written to the shared folder, partitions are counted, and each
+    row gets its partition's offset plus its position.
     ``start`` may be a scalar Column (for example the next free id).
 
     ``bound`` is a proven upper bound on the rows (such as the row count of
@@ -72,10 +73,14 @@ def assign_ids(
 
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols))
     part = F.spark_partition_id().cast("bigint")
-    tagged = ranged.withColumn("_part", part).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    # Partition and position are taken in the same stage as the range shuffle
+    # and stored as data, so they stay valid however the files are read back.
+    tagged = materialize(
+        df.repartitionByRange(n_parts, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_part", part)
+        .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(part, 33))
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = F.broadcast(_running_offsets(counts, ["_part"]).drop("_n"))
