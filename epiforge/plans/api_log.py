@@ -20,7 +20,7 @@ from epiforge.functions import parse_iso_date, parse_money, to_json_record
 from epiforge.operators.checks import is_json_object, missing_required_key
 from epiforge.operators.ids import assign_ids
 from epiforge.plans.context import Inputs
-from epiforge.plans.warehouse import STATEMENT_COLUMNS, warehouse_frames
+from epiforge.plans.warehouse import STATEMENT_COLUMNS
 from epiforge.session import bounded_broadcast, materialize
 from epiforge.sources.store import TableStore
 
@@ -99,6 +99,24 @@ def integer_value(name: str) -> Column:
     return F.when(v.rlike(_INTEGER), v.try_cast("int"))
 
 
+class _LazyTables(dict):
+    """Warehouse tables built on first use, so a job builds only what it reads."""
+
+    def __init__(self, inputs: Inputs):
+        super().__init__()
+        self.inputs = inputs
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name == "statement":
+            from epiforge.plans.warehouse import statements_frame
+
+            table = statements_frame(self.inputs)
+        else:
+            table = self.inputs.dims[name]
+        self[name] = table
+        return table
+
+
 class ApiContext:
     """Requests and the warehouse they run against (built lazily from one data folder)."""
 
@@ -106,7 +124,7 @@ class ApiContext:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.requests = parse_requests(self.inputs.table("api_requests"))
-        self.tables = warehouse_frames(self.inputs)
+        self.tables = _LazyTables(self.inputs)
 
     def small(self, name: str) -> DataFrame:
         """A dimension table, broadcast behind its seed bound."""
@@ -176,8 +194,8 @@ def _link_ids(ctx: ApiContext, method: str) -> DataFrame:
     two = F.col("rest").rlike("^[^/]*/")
     return reqs.select(
         "seq", "body",
-        F.when(two, decimal_int(a)).cast("int").alias("id_climat_type"),
-        F.when(two, decimal_int(b)).cast("int").alias("id_country"),
+        F.when(two, decimal_int(a)).try_cast("int").alias("id_climat_type"),
+        F.when(two, decimal_int(b)).try_cast("int").alias("id_country"),
     )
 
 
