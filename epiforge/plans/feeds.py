@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiforge.functions import as_of_literal, is_csv_member, parse_count, parse_date_or_default, parse_iso_date
-from epiforge.operators.resolve import attach_country_id, disease_id_column, resolve_places
+from epiforge.operators.resolve import attach_country_id, resolve_places
 from epiforge.operators.rollup import all_present, sum_measures
 from epiforge.plans.context import Inputs
 from epiforge.session import bounded_broadcast, materialize
@@ -111,34 +111,48 @@ def raw_places(inputs: Inputs, feeds) -> DataFrame:
     return out.distinct()
 
 
-def roll_up(parsed: DataFrame, spec: FeedSpec, inputs: Inputs, feeds=None) -> DataFrame:
-    """Parsed feed rows -> one fact row per (_date, id_country) with summed measures.
+def roll_up_feeds(inputs: Inputs, feeds: tuple[FeedSpec, ...]) -> DataFrame:
+    """Several feeds rolled up in one plan: one staged pre-aggregate, one resolution.
 
-    The per-(date, place) pre-aggregate is written once to the shared folder:
-    it is far smaller than the feed, it feeds both the place resolution and
-    the final roll-up (so the raw feed is scanned once), and its row count is
-    the proven bound behind broadcasting the place map.
+    Each feed is parsed and filtered on its own measures, the feeds are
+    stacked with a ``feed`` tag (a measure a feed lacks is NULL), and the
+    per-(feed, date, place) pre-aggregate is written once. The places are
+    resolved once over all feeds, and a single aggregate gives one row per
+    (feed, date, country) with the feed's disease id. Output columns: _date,
+    id_country, id_disease, the four measures, feed.
     """
-    measures = spec.measure_names
-    complete = parsed.filter(all_present(["_date", *measures]))
-    per_place = materialize(sum_measures(complete, ["_date", "place"], measures))
+    measures = ("confirmed", "deaths", "recovered", "active")
+    parts = []
+    for spec in feeds:
+        raw = inputs.table(spec.table).filter(member_filter(spec))
+        parsed = parse_feed(raw, spec).filter(all_present(["_date", *spec.measure_names]))
+        parts.append(parsed.select(
+            F.lit(spec.feed).alias("feed"), "_date", "place",
+            *[(F.col(m) if m in spec.measure_names else F.lit(None).cast("bigint")).alias(m) for m in measures],
+        ))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    per_place = materialize(sum_measures(stacked, ["feed", "_date", "place"], measures))
     ids = bounded_broadcast(place_country_ids(inputs, per_place.select("place")), per_place.count())
-    per_country = sum_measures(per_place.join(ids, "place", "inner"), ["_date", "id_country"], measures)
-    tagged = disease_id_column(
-        per_country, inputs.dims["disease"], spec.disease, inputs.bounds["disease_catalog"]
-    )
-    return tagged.select(
-        "_date",
-        F.col("id_country").cast("int"),
-        "id_disease",
-        *[F.col(m).cast("bigint") for m in measures],
+    per_country = sum_measures(per_place.join(ids, "place", "inner"), ["feed", "_date", "id_country"], measures)
+    disease = inputs.dims["disease"]
+    disease_id = None
+    for spec in feeds:
+        found = disease.filter(F.col("name") == F.lit(spec.disease)).agg(F.min("id_disease")).scalar()
+        checked = F.coalesce(found, F.raise_error(F.lit(f"unknown disease: {spec.disease}")).cast("int"))
+        cond = F.col("feed") == F.lit(spec.feed)
+        disease_id = F.when(cond, checked) if disease_id is None else disease_id.when(cond, checked)
+    return per_country.select(
+        "_date", F.col("id_country").cast("int"), disease_id.cast("int").alias("id_disease"),
+        *[F.col(m).cast("bigint") for m in measures], "feed",
     )
 
 
-def clean_feed(inputs: Inputs, spec: FeedSpec, feeds=None) -> DataFrame:
-    """One feed, cleaned and rolled up."""
-    raw = inputs.table(spec.table).filter(member_filter(spec))
-    return roll_up(parse_feed(raw, spec), spec, inputs, feeds)
+def clean_feed(inputs: Inputs, spec: FeedSpec) -> DataFrame:
+    """One feed, cleaned and rolled up: _date, id_country, id_disease and the feed's measures."""
+    out = roll_up_feeds(inputs, (spec,))
+    return out.select("_date", "id_country", "id_disease", *spec.measure_names)
 
 
 def clean_covid(spark: SparkSession, data_dir: str) -> DataFrame:

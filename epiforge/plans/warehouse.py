@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epiforge.functions import to_json_record
 from epiforge.operators.ids import assign_ids
 from epiforge.plans.context import Inputs
-from epiforge.plans.feeds import ALL_MEASURES, FEEDS, FeedSpec, clean_feed
+from epiforge.plans.feeds import ALL_MEASURES, FEEDS, FeedSpec, clean_feed, roll_up_feeds
 from epiforge.session import new_run_id
 from epiforge.sources.store import TableStore
 
@@ -53,12 +53,8 @@ def conform_facts(df: DataFrame) -> DataFrame:
 
 
 def facts_frame(inputs: Inputs, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
-    """Union of the cleaned feeds in the fact layout, not yet numbered."""
-    out = None
-    for spec in feeds:
-        part = conform_facts(clean_feed(inputs, spec, feeds))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The cleaned feeds in the fact layout, not yet numbered (one plan for all feeds)."""
+    return conform_facts(roll_up_feeds(inputs, feeds))
 
 
 def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
@@ -87,7 +83,7 @@ def stage_feeds(inputs: Inputs, store: TableStore) -> tuple[list[DataFrame], lis
     staged, status = [], []
     for spec in FEEDS:
         try:
-            frame = store.replace(f"staging_{spec.feed}", conform_facts(clean_feed(inputs, spec, FEEDS)))
+            frame = store.replace(f"staging_{spec.feed}", conform_facts(clean_feed(inputs, spec)))
             staged.append(frame)
             status.append((spec.feed, "loaded", frame.count(), None))
         except Exception as exc:  # one bad feed must not stop the others
