@@ -13,6 +13,7 @@ from epiforge.sources.files import read_zipped_lines
 
 
 def test_zipped_csv_members(spark):
+    # Made-up archive members and places for the test.
     folder = tempfile.mkdtemp(prefix="epiforge-zip-")
     with zipfile.ZipFile(os.path.join(folder, "feed.zip"), "w") as zf:
         zf.writestr("a/daily.csv", "Date,Country/Region,Confirmed\n2020-01-22,Aland,10\n2020-01-23,Aland,12\n")
