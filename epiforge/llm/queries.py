@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiforge.llm import exact_dedup, mixing, simhash, toxicity, window_packing
+from epiforge.llm import exact_dedup, fit_packing, mixing, neighbours, sharding, simhash, toxicity, url_filter, window_packing
 
 TOXIC_FROM = 0.3
 
@@ -62,3 +62,35 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training windows of 1024 tokens, with a checksum of its ids."""
     pieces = window_packing.pack_in_order(_table(spark, data_dir, "documents"), tokenizer_path(), size=1024, end_id=0)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in 40 shards of near-equal bytes; this law has no use for a further shard."""
+    placed = sharding.shard_by_size(_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = [
+    url_filter.Rule("org/", "allow"),
+    url_filter.Rule("example.org/es/", "block"),
+    url_filter.Rule("example.org/en/1", "block"),
+    url_filter.Rule("com/fr/", "allow"),
+    url_filter.Rule("com/de/", "block"),
+]
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address; what the rules decide is also what the classifier learns from."""
+    pages = _table(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.labels_from_rules(pages, URL_RULES), URL_RULES)
+
+
+def pack_id_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as a matrix of token ids 1024 wide, with segment ends and restarting positions."""
+    return fit_packing.pack_best_fit(_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth id, among all vectors."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
