@@ -11,6 +11,7 @@ into one table of weights per subsequence, and scoring a text is a few passes ov
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -133,16 +134,20 @@ def _features(words: list[str], columns: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(columns, codes), len(columns) - 1)
         known = inside & (columns[place] == codes)
         np.add.at(out, (word_at[: len(codes)][known], place[known]), weight)
-    return out / _norms(lengths)[:, None]
+    return out / _norms(lengths)[:, None].astype(np.float32)
 
 
 def _train_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-3, steps: int = 40) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton steps; the last column of ``x`` is constant."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        wrong = y * (x @ w) < 1
-        active, c = x[wrong], cost[wrong, None]
-        new = np.linalg.solve(active.T @ (c * active) + ridge * np.eye(len(w)), active.T @ (c[:, 0] * y[wrong]))
+        wrong = y * (x @ w.astype(np.float32)) < 1
+        hessian, target = ridge * np.eye(len(w)), np.zeros(len(w))
+        for rows in np.array_split(np.flatnonzero(wrong), 1 + wrong.sum() // 4000):
+            active = x[rows].astype(np.float64)
+            hessian += active.T @ (cost[rows, None] * active)
+            target += active.T @ (cost[rows] * y[rows])
+        new = np.linalg.solve(hessian, target)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -165,7 +170,7 @@ def _new_words(text: str, seen: set[int]) -> set[str]:
     for sentence in re.split(r"[.!?\n]+", text.lower()):
         if (key := hash(sentence)) not in seen:
             seen.add(key)
-            words.update(word for word in re.findall(r"[^\W\d_]+", sentence) if len(word) > 1)
+            words.update(sys.intern(word) for word in re.findall(r"[^\W\d_]+", sentence) if len(word) > 1)
     return words
 
 
@@ -175,22 +180,30 @@ def _pieces(words: Iterable[str]) -> set[str]:
     return marked | {word[i : i + n] for word in marked for n in (4, 5, 6) for i in range(len(word) - n + 1)}
 
 
-def _telling(seen: list[Counter], totals: list[int]) -> set[str]:
+def _telling(texts: list[tuple[set[str], int]], totals: list[int]) -> set[str]:
     """Pieces held by far more toxic texts than chance would have it."""
     share = totals[1] / sum(totals)
-    evidence = np.log(len(seen[1]) + 1) + 3  # nats; more pieces give chance more opportunities
+    toxic = Counter()
+    for words, label in texts:
+        if label:
+            toxic.update(_pieces(words))
+    evidence = np.log(len(toxic) + 1) + 3  # nats; more pieces give chance more opportunities
+    toxic = {piece: n for piece, n in toxic.items() if n * -np.log(share) > evidence}  # enough if no clean text held it
+    clean = Counter()
+    for words, label in texts:
+        if not label:
+            clean.update(_pieces(words).intersection(toxic))
     found = set()
-    for piece, toxic in seen[1].items():
-        clean = seen[0][piece]
-        part = toxic / (toxic + clean)
+    for piece, n in toxic.items():
+        part = n / (n + clean[piece])
         if part * (1 - share) > 8 * (1 - part) * share:
-            surprise = toxic * np.log(part / share) + (clean * np.log((1 - part) / (1 - share)) if clean else 0)
+            surprise = n * np.log(part / share) + (clean[piece] * np.log((1 - part) / (1 - share)) if clean[piece] else 0)
             if surprise > evidence:
                 found.add(piece)
     return found
 
 
-def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 400, negatives: int = 20_000) -> ToxicityModel:
+def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 400, negatives: int = 24_000) -> ToxicityModel:
     """Train on pairs of text and label (1 is toxic).
 
     A toxic text has many harmless sentences. A word in its sentences counts as toxic if it, or a run of letters in it, is
@@ -205,11 +218,10 @@ def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 40
     train = [row for i, row in enumerate(labelled) if i % 3]
     sentences: list[set[int]] = [set(), set()]  # copied passages are one piece of evidence, not many
     words = [(_new_words(text, sentences[label]), label) for text, label in train]
-    seen, known = [Counter(), Counter()], [Counter(), Counter()]
+    known = [Counter(), Counter()]
     for found, label in words:
-        seen[label].update(_pieces(found))
         known[label].update(found)
-    telling = _telling(seen, [max(1, sum(label == side for _, label in train)) for side in (0, 1)])
+    telling = _telling(words, [max(1, sum(label == side for _, label in train)) for side in (0, 1)])
     toxic = [w for w in known[1] if known[0][w] <= known[1][w] // 8 and not telling.isdisjoint(_pieces([w]))]
     harmless = set(known[0]).difference(toxic)
     toxic, harmless = (sorted(side, key=lambda w: (-count[w], w)) for side, count in ((toxic, known[1]), (harmless, known[0])))
@@ -229,14 +241,14 @@ def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 40
         values, vectors = np.linalg.eigh(base @ base.T)
         large = values > 1e-6 * values[-1]
         root = base.T @ (vectors[:, large] / np.sqrt(values[large]))  # subsequences to Nyström coordinates
-        x = np.vstack([_features(part[i : i + 500], columns) @ root for part in (toxic, common) for i in range(0, len(part), 500)])
-        x = np.hstack([x, np.ones((len(x), 1))])
+        x = np.vstack([_features(part[i : i + 500], columns) @ root.astype(np.float32) for part in (toxic, common) for i in range(0, len(part), 500)])
+        x = np.hstack([x, np.ones((len(x), 1), np.float32)])
         y = np.repeat([1.0, -1.0], [len(toxic), len(common)])
         w = _train_svm(x, y, cost)
         weights = np.zeros(CLASSES**4, np.float32)
         weights[columns] = root @ w[:-1]
         model = replace(model, weights=weights, bias=float(w[-1]))
-        margins = x[len(toxic):] @ w
+        margins = x[len(toxic):] @ w.astype(np.float32)
         chosen = list(dict.fromkeys(chosen + [common[i] for i in np.argsort(-margins)[: landmarks // 4]]))
     held = labelled[::3]
     y = np.array([label for _, label in held], float)
@@ -247,7 +259,7 @@ def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 40
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                    toxic_texts: int = 2000, clean_texts: int = 4000) -> list[tuple[str | None, int]]:
+                    toxic_texts: int = 1500, clean_texts: int = 3000) -> list[tuple[str | None, int]]:
     """At most so many texts of each label, chosen by a hash of their id; rows without id or label are left out.
 
     These bounds hold for training only. They keep what the driver gets to a few tens of megabytes.
