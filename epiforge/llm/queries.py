@@ -30,7 +30,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    return toxicity.fit_toxicity(toxicity.sample_labelled(docs, labels.where(~held_out(F.col("doc_id")))))
+    return toxicity.train_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ into one table of weights per subsequence, and scoring a text is a few passes ov
 
 from __future__ import annotations
 
+import pickle
 import re
 import sys
 from collections import Counter
@@ -78,8 +79,8 @@ def _subsequences(letters: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.
 
 
 def _norms(lengths: np.ndarray) -> np.ndarray:
-    """Length of a word's vector of subsequences, taking them all as different."""
-    return np.sqrt(np.maximum(sum(np.maximum(lengths - c, 0) * weight**2 for *_, c, weight in SHAPES), 1.0))
+    """Length of a word's vector of subsequences, taking them all as different; short words count as of seven letters."""
+    return np.sqrt(sum((np.maximum(lengths, 8) - c) * weight**2 for *_, c, weight in SHAPES))
 
 
 @dataclass(frozen=True)
@@ -258,18 +259,25 @@ def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 40
     return model
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                    toxic_texts: int = 1500, clean_texts: int = 3000) -> list[tuple[str | None, int]]:
-    """At most so many texts of each label, chosen by a hash of their id; rows without id or label are left out.
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   toxic_texts: int = 1500, clean_texts: int = 4000) -> ToxicityModel:
+    """Train on at most so many texts of each label, chosen by a hash of their id; rows without id or label are left out.
 
-    These bounds hold for training only. They keep what the driver gets to a few tens of megabytes.
+    These bounds hold for training only. They let one task train the model, and the driver gets nothing but its weights.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).where("doc_id IS NOT NULL")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = [known.where(F.col("label") == label).orderBy(*order).limit(most) for label, most in ((1, toxic_texts), (0, clean_texts))]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").collect()
-    return [(row.text, row.label) for row in sorted(rows, key=lambda row: (row.doc_id, row.text or ""))]
+    sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        rows.sort(key=lambda row: (row[0], row[1] or ""))
+        yield pa.record_batch([pa.array([pickle.dumps(fit_toxicity([row[1:] for row in rows]))])], ["model"])
+
+    trained = sample.repartition(1).mapInArrow(fit, "model binary").first()  # none without rows
+    return pickle.loads(trained.model) if trained else fit_toxicity([])
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
