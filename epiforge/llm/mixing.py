@@ -56,7 +56,7 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """
     # Documents of one size have one rate, so steps run over the distinct sizes of a source.
     counts = materialize(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")))
-    means = counts.groupBy("source").agg((F.sum(F.col("size") * F.col("docs")) / F.sum("docs")).alias("mean_size")).withColumnRenamed("source", "name")
+    means = counts.groupBy("source").agg(F.greatest(F.sum(F.col("size") * F.col("docs")), F.lit(1)).alias("words"), F.sum("docs").alias("docs")).select("source", (F.col("words") / F.col("docs")).alias("mean_size")).withColumnRenamed("source", "name")
     room = most * F.col("source_size")
     state = targets.join(means, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     state = state.withColumns({"full": F.col("target") >= room, "multiplier": F.lit(0.0)})

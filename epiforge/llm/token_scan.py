@@ -56,7 +56,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
     scanned = materialize(blocks.repartition(tasks, "path", "offset").mapInArrow(_find_ends(separator, width), schema))
 
     before = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    summary = scanned.select("path", "offset", F.size("ends").alias("documents"), (F.col("offset") + F.element_at("ends", -1)).alias("last_end"))
+    summary = scanned.select("path", "offset", F.size("ends").alias("documents"), (F.col("offset") + F.try_element_at("ends", F.lit(-1))).alias("last_end"))
     carried = summary.select("path", "offset", F.coalesce(F.sum("documents").over(before), F.lit(0)).alias("first"), F.coalesce(F.max("last_end").over(before), F.lit(0)).alias("open_start"))
     ends = scanned.where(F.size("ends") > 0).join(carried, ["path", "offset"]).select("*", F.posexplode("ends").alias("place", "end"))
     start = F.when(F.col("place") == 0, F.col("open_start")).otherwise(F.col("offset") + F.get("ends", F.col("place") - 1))
