@@ -30,8 +30,13 @@ def missing_required_key(body: Column, required: Sequence[str]) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True for a body that parses as a JSON object."""
-    return body.isNotNull() & F.json_object_keys(body).isNotNull()
+    """True for a body that is one JSON object and nothing else.
+
+    Inside brackets, text after the object breaks the parse or makes a second element.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return F.coalesce(single & F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
 def check_not_null(df: DataFrame, table: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

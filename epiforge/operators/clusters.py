@@ -46,7 +46,7 @@ def wildcard_keys(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return base.select(base["text"], F.explode(two).alias("key"))
 
 
-def near_duplicate_components(texts: DataFrame, text_col: str = "text", max_rounds: int = 64) -> DataFrame:
+def near_duplicate_components(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Connected components of texts under edit distance <= 2.
 
     Output: text, cluster (the smallest text of its component in binary
@@ -57,7 +57,7 @@ def near_duplicate_components(texts: DataFrame, text_col: str = "text", max_roun
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
     edges = materialize(keys.join(shared, "key", "left_semi"))
     labels = materialize(distinct.select("text", F.col("text").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "text").groupBy("key").agg(F.min("label").alias("label"))
         via_keys = edges.join(key_label, "key").select("text", "label")
         new = materialize(

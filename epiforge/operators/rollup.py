@@ -24,9 +24,10 @@ def sum_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     """Sum each measure per key; repeated input rows are summed, not removed.
 
     Spark plans a partial aggregate before the shuffle, so a key holding a
-    large share of the rows is combined map-side. Overflow gives NULL.
+    large share of the rows is combined map-side. Overflow gives NULL, and so
+    does a NULL among the values: it is a partial sum that overflowed.
     """
-    return df.groupBy(*keys).agg(*[F.try_sum(m).alias(m) for m in measures])
+    return df.groupBy(*keys).agg(*[F.when(F.count(m) == F.count(F.lit(1)), F.try_sum(m)).alias(m) for m in measures])
 
 
 def last_wins_by_key(df: DataFrame, key: str, value_cols: Sequence[str], position: str) -> DataFrame:

@@ -7,7 +7,7 @@ broadcast behind the seed-size bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiforge.operators.timeseries import (
@@ -212,16 +212,14 @@ def approx_new_case_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def growth_phases(daily: DataFrame, min_points: int = 5) -> DataFrame:
+def growth_phases(daily: DataFrame) -> DataFrame:
     """Mark outbreak waves: maximal runs of reports whose new cases keep rising.
 
     A report belongs to a growth phase while its new confirmed cases are
     positive and its trailing 7-day mean of new cases is above that of the
     previous report. Consecutive such reports form one wave (numbered from
-    1 per series); waves with fewer than ``min_points`` reports are dropped.
+    1 per series), however short.
     """
-    from pyspark.sql import Window
-
     smoothed = trailing_days_mean(daily, SERIES, "_date", "new_confirmed", 7, "_avg7", "_n7")
     w = Window.partitionBy(*SERIES).orderBy("_date")
     growing = smoothed.withColumn(
@@ -232,9 +230,7 @@ def growth_phases(daily: DataFrame, min_points: int = 5) -> DataFrame:
         "_start", (F.col("_growing") & ~F.coalesce(F.lag("_growing").over(w), F.lit(False))).cast("int")
     )
     waves = starts.withColumn("wave", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    phase = waves.filter(F.col("_growing"))
-    sizes = phase.groupBy(*SERIES, "wave").agg(F.count(F.lit(1)).alias("_points"))
-    return phase.join(sizes.filter(F.col("_points") >= min_points), [*SERIES, "wave"], "left_semi")
+    return waves.filter(F.col("_growing"))
 
 
 def doubling_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,8 +272,6 @@ def forecast_weekly_cases(spark: SparkSession, data_dir: str, weeks: int = 4) ->
     one week ahead and floored at 0; with a single week the forecast repeats
     it.
     """
-    from pyspark.sql import Window
-
     inputs = Inputs(spark, data_dir)
     facts = facts_frame(inputs).filter(F.col("confirmed").isNotNull()).withColumn(
         "week_start", F.date_trunc("week", "_date").cast("date")
@@ -306,3 +300,18 @@ def forecast_weekly_cases(spark: SparkSession, data_dir: str, weeks: int = 4) ->
         F.col("weeks_used").cast("int"),
         F.greatest(trend, F.lit(0.0)).alias("forecast_new_confirmed"),
     )
+
+
+def outcomes_by_wealth(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
+    """Case load and fatality per disease in equal groups of countries, from the poorest (1) to the richest."""
+    inputs = Inputs(spark, data_dir)
+    latest = latest_totals_frame(inputs).where("confirmed IS NOT NULL AND deaths IS NOT NULL")
+    placed = latest.join(_country(inputs, "pib", "population"), "id_country")
+    by_wealth = Window.partitionBy("id_disease").orderBy(F.col("pib").cast("double") / F.col("population"), "id_country")
+    people = F.sum("population").cast("double")
+    return placed.withColumn("wealth_group", F.ntile(groups).over(by_wealth)).groupBy("id_disease", "wealth_group").agg(
+        F.count(F.lit(1)).alias("countries"),
+        (F.sum(F.col("pib").cast("double")) / people).alias("gdp_per_head"),
+        (F.sum(F.col("confirmed").cast("double")) * 1_000_000 / people).alias("confirmed_per_million"),
+        F.try_divide(F.sum(F.col("deaths").cast("double")), F.sum(F.col("confirmed").cast("double"))).alias("fatality"),
+    )

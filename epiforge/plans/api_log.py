@@ -187,15 +187,13 @@ def get_rows_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _link_ids(ctx: ApiContext, method: str) -> DataFrame:
-    """Bridge requests '/country_climat_type/A/B' with A and B parsed."""
-    reqs = ctx.of(method, ("country_climat_type",), True)
-    a = F.regexp_extract("rest", r"^([^/]*)/(.*)$", 1)
-    b = F.regexp_extract("rest", r"^([^/]*)/(.*)$", 2)
-    two = F.col("rest").rlike("^[^/]*/")
+    """Bridge requests '/country_climat_type/A/B' (exactly two parts) with A and B parsed."""
+    reqs = ctx.of(method, ("country_climat_type",), True).filter(F.col("rest").rlike("^[^/]+/[^/]+$"))
+    parts = F.split("rest", "/")
     return reqs.select(
         "seq", "body",
-        F.when(two, decimal_int(a)).try_cast("int").alias("id_climat_type"),
-        F.when(two, decimal_int(b)).try_cast("int").alias("id_country"),
+        *(F.when(part.rlike(_INTEGER), part.try_cast("int")).alias(name)
+          for part, name in ((parts[0], "id_climat_type"), (parts[1], "id_country"))),
     )
 
 

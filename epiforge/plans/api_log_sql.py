@@ -61,11 +61,9 @@ r AS (
 ),
 ab AS (
   SELECT seq,
-    CASE WHEN regexp_matches(rest, '^[^/]*/') AND regexp_full_match(regexp_extract(rest, '^([^/]*)/', 1), '[0-9]+')
-         THEN TRY_CAST(regexp_extract(rest, '^([^/]*)/', 1) AS INTEGER) END AS id_climat_type,
-    CASE WHEN regexp_matches(rest, '^[^/]*/') AND regexp_full_match(regexp_extract(rest, '^[^/]*/(.*)$', 1), '[0-9]+')
-         THEN TRY_CAST(regexp_extract(rest, '^[^/]*/(.*)$', 1) AS INTEGER) END AS id_country
-  FROM r
+    CASE WHEN regexp_full_match(split_part(rest, '/', 1), '-?[0-9]+') THEN TRY_CAST(split_part(rest, '/', 1) AS INTEGER) END AS id_climat_type,
+    CASE WHEN regexp_full_match(split_part(rest, '/', 2), '-?[0-9]+') THEN TRY_CAST(split_part(rest, '/', 2) AS INTEGER) END AS id_country
+  FROM r WHERE regexp_full_match(rest, '[^/]+/[^/]+')
 )
 SELECT seq, id_climat_type, id_country,
        EXISTS (SELECT 1 FROM bridge b WHERE b.id_climat_type = ab.id_climat_type AND b.id_country = ab.id_country) AS found

@@ -371,3 +371,29 @@ def list_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     country = build_country_job(spark, data_dir)
     return country.withColumn("pib", parse_money(F.col("pib").cast("string")))
+
+
+def list_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every disease, region, continent, climate type and country-climate pair, in one shape."""
+    from epiforge.plans.context import Inputs
+
+    dims = Inputs(spark, data_dir).dims
+    key = {"disease": "id_disease", "region": "id_region", "continent": "id_continent", "climat_type": "id_climat_type"}
+    text = F.lit(None).cast("string")
+    parts = [
+        dims[resource].select(
+            F.lit(resource).alias("resource"), F.col(column).cast("string").alias("row_key"), "name",
+            (F.col("description") if resource == "climat_type" else text).alias("description"),
+            (F.col("is_pandemic") if resource == "disease" else F.lit(None).cast("boolean")).alias("is_pandemic"),
+        )
+        for resource, column in key.items()
+    ]
+    pair = F.concat_ws("/", F.col("id_climat_type").cast("string"), F.col("id_country").cast("string"))
+    parts.append(dims["country_climat_type"].select(
+        F.lit("country_climat_type").alias("resource"), pair.alias("row_key"), text.alias("name"), text.alias("description"),
+        F.lit(None).cast("boolean").alias("is_pandemic"),
+    ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

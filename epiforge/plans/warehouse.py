@@ -88,7 +88,7 @@ def stage_feeds(inputs: Inputs, store: TableStore) -> tuple[list[DataFrame], lis
             status.append((spec.feed, "loaded", frame.count(), None))
         except Exception as exc:  # one bad feed must not stop the others
             log.warning("feed %s failed: %s", spec.feed, exc)
-            status.append((spec.feed, "failed", 0, str(exc)[:500]))
+            status.append((spec.feed, "failed", 0, str(exc)))
     return staged, status
 
 

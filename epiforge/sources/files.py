@@ -95,13 +95,15 @@ def read_zipped_lines(
     return files.mapInPandas(_unzip_lines(member_suffix, chunk_rows), _LINE_SCHEMA)
 
 
-def csv_lines_to_rows(lines: DataFrame, columns: Sequence[str], max_fields: int = 64) -> DataFrame:
+def csv_lines_to_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse zipped CSV lines into rows, binding cells to each member's own header.
 
     Members may order their columns differently; each data line is matched
     to the header line of its member by position. Output: archive, member,
     then ``columns`` as text (NULL where a member lacks the column).
     """
+    commas = F.max(F.regexp_count("text", F.lit(",")))  # at least as many cells as any header has
+    max_fields = (lines.filter(F.col("line_no") == 0).agg(commas).first()[0] or 0) + 1
     schema = ", ".join(f"_c{i} string" for i in range(max_fields))
 
     def cells(text: Column) -> Column:

@@ -20,6 +20,16 @@ def stream_home(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/epiforge-streams/{name}-{digest}"
 
 
+def table_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream a landed table from, and the file name to pick there if the table is one file."""
+    name = f"{table}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{data_dir.rstrip('/')}/{name}", None
+    return data_dir.rstrip("/"), name
+
+
 def upsert_batch(store: TableStore, table: str, keys: list[str], updates: DataFrame) -> None:
     """Replace the rows of ``keys`` present in ``updates`` by the update rows.
 

@@ -22,7 +22,7 @@ from epiforge.plans.feeds import COVID, member_filter, parse_feed
 from epiforge.schemas import INPUT_SCHEMAS
 from epiforge.session import bounded_broadcast
 from epiforge.sources.store import TableStore
-from epiforge.streaming.common import stream_home, upsert_batch
+from epiforge.streaming.common import stream_home, table_source, upsert_batch
 
 PLACE_TOTALS = "place_totals"
 
@@ -91,4 +91,5 @@ def run_covid_stream(spark: SparkSession, source: str, data_dir: str, home: str
 
 def stream_covid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The COVID-19 feed of ``data_dir`` read as a stream; the roll-up after all landed rows."""
-    return run_covid_stream(spark, data_dir.rstrip("/"), data_dir, file_glob="covid_daily.parquet")
+    source, name = table_source(spark, data_dir, "covid_daily")
+    return run_covid_stream(spark, source, data_dir, file_glob=name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epiforge.schemas import INPUT_SCHEMAS
 from epiforge.sources.store import TableStore
-from epiforge.streaming.common import stream_home, upsert_batch
+from epiforge.streaming.common import stream_home, table_source, upsert_batch
 
 RATES = "request_rates"
 
@@ -65,4 +65,5 @@ def run_rates_stream(spark: SparkSession, source: str, home: str | None = None,
 
 def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log of ``data_dir`` read as a stream; counts after all landed requests."""
-    return run_rates_stream(spark, data_dir.rstrip("/"), file_glob="api_requests.parquet")
+    source, name = table_source(spark, data_dir, "api_requests")
+    return run_rates_stream(spark, source, file_glob=name)
