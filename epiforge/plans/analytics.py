@@ -1,13 +1,12 @@
 """Reporting jobs over the fact table: increments, rolling means, latest totals, rankings.
 
-All of them start from the facts that a load would write (see
-``warehouse.facts_frame``) joined to the small dimensions, which are
+All of them read the written facts (see ``warehouse.statements_frame``) joined to the small dimensions, which are
 broadcast behind the seed-size bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiforge.operators.timeseries import (
@@ -263,41 +262,36 @@ def doubling_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_weekly_cases(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
-    """Next week's new confirmed cases per country and disease from a linear trend.
+def forecast_weekly_cases(spark: SparkSession, data_dir: str, half_life: float = 4.0) -> DataFrame:
+    """Next week's new confirmed cases per country and disease from a weighted linear trend over all weeks.
 
-    Weekly new cases are the change of the running total between the last
-    reports of consecutive weeks. A least-squares line through the last
-    ``weeks`` weekly values (``regr_slope``/``regr_intercept``) is extended
-    one week ahead and floored at 0; with a single week the forecast repeats
-    it.
+    New cases are the change of the running total between the last reports of two weeks, shared evenly among the weeks
+    in between when some had no report. A week counts half as much as one ``half_life`` weeks later. The
+    line through them is extended by one week and floored at 0; a single week is repeated.
     """
-    inputs = Inputs(spark, data_dir)
-    facts = facts_frame(inputs).filter(F.col("confirmed").isNotNull()).withColumn(
-        "week_start", F.date_trunc("week", "_date").cast("date")
-    )
+    facts = facts_frame(Inputs(spark, data_dir)).where("confirmed IS NOT NULL").withColumn("week_start", F.date_trunc("week", "_date").cast("date"))
     weekly = latest_per_series(facts, [*SERIES, "week_start"], "_date", ["confirmed"])
-    w = Window.partitionBy(*SERIES).orderBy("week_start")
-    weekly = weekly.withColumn("new_confirmed", F.col("confirmed") - F.lag("confirmed").over(w)).filter(
-        F.col("new_confirmed").isNotNull()
+    series = Window.partitionBy(*SERIES)
+    before = series.orderBy("week_start")
+    weeks_between = F.datediff("week_start", F.lag("week_start").over(before)) / 7
+    weekly = weekly.select(
+        *SERIES, "week_start",
+        ((F.col("confirmed") - F.lag("confirmed").over(before)).cast("double") / weeks_between).alias("y"),
+        (F.datediff("week_start", F.max("week_start").over(series)) / 7).alias("x"),  # 0 in the last week
+    ).where("y IS NOT NULL").withColumn("weight", F.pow(F.lit(2.0), F.col("x") / half_life))
+
+    def total(value: Column) -> Column:
+        return F.sum(F.col("weight") * value)
+
+    x, y = F.col("x"), F.col("y")
+    sums = weekly.groupBy(*SERIES).agg(
+        F.max("week_start").alias("last_week_start"), F.count(F.lit(1)).cast("int").alias("weeks_used"), F.max_by("y", "x").alias("last"),
+        total(F.lit(1)).alias("w"), total(x).alias("wx"), total(y).alias("wy"), total(x * x).alias("wxx"), total(x * y).alias("wxy"),
     )
-    recent = weekly.withColumn("_age", F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("week_start").desc())))
-    recent = recent.filter(F.col("_age") <= weeks)
-    x = F.datediff(F.col("week_start"), F.lit("1970-01-05").cast("date")).cast("double") / 7.0
-    y = F.col("new_confirmed").cast("double")
-    fit = recent.groupBy(*SERIES).agg(
-        F.max("week_start").alias("last_week_start"),
-        F.count(F.lit(1)).alias("weeks_used"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_icpt"),
-        F.max_by(y, F.col("week_start")).alias("_last"),
-    )
-    next_week = F.date_add("last_week_start", 7)
-    next_x = F.datediff(next_week, F.lit("1970-01-05").cast("date")).cast("double") / 7.0
-    trend = F.coalesce(F.col("_icpt") + F.col("_slope") * next_x, F.col("_last"))
-    return fit.select(
-        *SERIES, "last_week_start", next_week.alias("forecast_week_start"),
-        F.col("weeks_used").cast("int"),
+    slope = (F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy")) / (F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx"))
+    trend = F.when(F.col("weeks_used") > 1, (F.col("wy") - slope * F.col("wx")) / F.col("w") + slope).otherwise(F.col("last"))
+    return sums.select(
+        *SERIES, "last_week_start", F.date_add("last_week_start", 7).alias("forecast_week_start"), "weeks_used",
         F.greatest(trend, F.lit(0.0)).alias("forecast_new_confirmed"),
     )
 

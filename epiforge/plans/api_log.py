@@ -21,7 +21,7 @@ from epiforge.operators.checks import is_json_object, missing_required_key
 from epiforge.operators.ids import assign_ids
 from epiforge.plans.context import Inputs
 from epiforge.plans.warehouse import STATEMENT_COLUMNS
-from epiforge.session import bounded_broadcast, materialize
+from epiforge.session import bounded_broadcast, materialize, warehouse_root
 from epiforge.sources.store import TableStore
 
 # Primary key of each table served by the API.
@@ -99,6 +99,21 @@ def integer_value(name: str) -> Column:
     return F.when(v.rlike(_INTEGER), v.try_cast("int"))
 
 
+def _json_type(name: str) -> Column:
+    """Type of a body member as JSON has it, such as BIGINT, BOOLEAN or STRING; NULL when absent."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("body")), f"$.{name}", "variant"))
+
+
+def json_integer(name: str) -> Column:
+    """Body member as an int when it is a JSON number without fraction; NULL for anything else, text included."""
+    return F.when(_json_type(name) == "BIGINT", body_value(name).try_cast("int"))
+
+
+def changed_tables(spark: SparkSession, job: str) -> TableStore:
+    """Where a job writes the tables it changed: a folder of its own, so that no job undoes another's changes."""
+    return TableStore(spark, f"{warehouse_root(spark)}/changes/{job}")
+
+
 class _LazyTables(dict):
     """Warehouse tables built on first use, so a job builds only what it reads."""
 
@@ -148,9 +163,10 @@ class ApiContext:
 
 
 def get_rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged get-by-id request against the freshly built warehouse."""
+    """Answer every logged get-by-id request; lookups by name are left to ``get_rows_by_name``."""
     ctx = ApiContext(spark, data_dir)
-    reqs = ctx.of("GET", tuple(PRIMARY_KEYS), True).select(
+    by_name = F.col("rest").startswith("name/") & (F.col("resource") != "statement")
+    reqs = ctx.of("GET", tuple(PRIMARY_KEYS), True).where(~by_name).select(
         "seq", "resource", decimal_int(F.col("rest")).alias("_id")
     )
     parts = []
@@ -169,10 +185,13 @@ def get_rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def get_rows_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged get-by-name request: exact, case-sensitive, smallest id."""
+    """Answer every logged get-by-name request: exact, case-sensitive, smallest id.
+
+    The name is all that follows in the path, question marks included.
+    """
     ctx = ApiContext(spark, data_dir)
     reqs = ctx.of("GET", NAMED_TABLES, True).filter(F.col("rest").startswith("name/")).select(
-        "seq", "resource", F.expr("substring(rest, 6)").alias("name")
+        "seq", "resource", F.regexp_extract("path", r"(?s)^/[^/]+/[^/]+/name/(.*)$", 1).alias("name")
     )
     parts = []
     for resource in NAMED_TABLES:
@@ -381,7 +400,7 @@ def apply_statement_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("id_statement").isNotNull(), F.lit("inserted")).otherwise(F.lit("invalid")).alias("outcome"),
         "id_statement",
     )
-    TableStore(spark).write("statement", base.unionByName(numbered.select(*STATEMENT_COLUMNS)))
+    changed_tables(spark, "apply_statement_inserts").write("statement", base.unionByName(numbered.select(*STATEMENT_COLUMNS)))
     return outcome
 
 
@@ -419,7 +438,7 @@ def apply_statement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = base.join(new, "id_statement", "left_anti").unionByName(
         new.select(*STATEMENT_COLUMNS)
     )
-    TableStore(spark).write("statement", merged)
+    changed_tables(spark, "apply_statement_updates").write("statement", merged)
     return outcome
 
 
@@ -436,7 +455,7 @@ def apply_statement_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("deleted").alias("outcome"),
     )
     gone = reqs.filter(F.col("_exists").isNotNull()).select(F.col("_target").alias("id_statement")).distinct()
-    TableStore(spark).write("statement", ctx.tables["statement"].join(gone, "id_statement", "left_anti"))
+    changed_tables(spark, "apply_statement_deletes").write("statement", ctx.tables["statement"].join(gone, "id_statement", "left_anti"))
     return outcome
 
 
@@ -465,7 +484,7 @@ def upsert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     inserted = last.join(kept, "id_statement", "left_anti")
     untouched = base.join(last, "id_statement", "left_anti")
     merged = untouched.unionByName(updated.select(*STATEMENT_COLUMNS)).unionByName(inserted.select(*STATEMENT_COLUMNS))
-    TableStore(spark).write("statement", merged)
+    changed_tables(spark, "upsert_statements").write("statement", merged)
     return outcome
 
 
@@ -506,12 +525,12 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 def insert_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply logged inserts of countries, diseases and regions with generated ids (names may repeat)."""
     ctx = ApiContext(spark, data_dir)
-    store = TableStore(spark)
+    store = changed_tables(spark, "insert_dimension_rows")
     reqs = _invalid_body(ctx, ctx.of("POST", ("country", "disease", "region"), False))
     name = body_value("name")
     extra_bad = (
         F.when(F.col("resource") == "disease",
-               name.isNull() | ~F.coalesce(body_value("is_pandemic").isin("true", "false"), F.lit(False)))
+               name.isNull() | ~F.coalesce(_json_type("is_pandemic") == "BOOLEAN", F.lit(False)))
         .when(F.col("resource") == "region", name.isNull() | (F.length(name) > 50))
         .otherwise(F.lit(False))
     )
@@ -541,7 +560,7 @@ def insert_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply logged inserts of continents and climate types, rejecting names that exist."""
     ctx = ApiContext(spark, data_dir)
-    store = TableStore(spark)
+    store = changed_tables(spark, "insert_unique_names")
     limits = {"continent": 50, "climat_type": 255}
     reqs = ctx.of("POST", tuple(limits), False)
     name = body_value("name")
@@ -575,13 +594,14 @@ def insert_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply logged updates of the five dimensions, replacing all non-key columns."""
     ctx = ApiContext(spark, data_dir)
-    store = TableStore(spark)
+    store = changed_tables(spark, "update_dimension_rows")
     reqs = ctx.of("PUT", NAMED_TABLES, True).withColumn("_target", decimal_int(F.col("rest"), positive=True))
     reqs = _invalid_body(ctx, reqs)
     reqs = reqs.withColumn(
         "_bad", F.col("_target").isNull() | F.col("malformed") | F.col("missing_key").isNotNull()
         | ((F.col("resource") == "country") & F.col("_violated").isNotNull())
     ).select("seq", "resource", "_target", "_bad", "body")
+    reqs = materialize(reqs)  # checked once, not once for each table
     outcomes = []
     for resource in NAMED_TABLES:
         pk = PRIMARY_KEYS[resource]
@@ -637,8 +657,8 @@ def insert_country_climat_links(spark: SparkSession, data_dir: str) -> DataFrame
     ctx = ApiContext(spark, data_dir)
     reqs = ctx.of("POST", ("country_climat_type",), False).select(
         "seq", "body",
-        integer_value("id_climat_type").alias("id_climat_type"),
-        integer_value("id_country").alias("id_country"),
+        json_integer("id_climat_type").alias("id_climat_type"),
+        json_integer("id_country").alias("id_country"),
     )
     reqs = _parent_exists(reqs, ctx, "id_climat_type", "climat_type", "_p1")
     reqs = _parent_exists(reqs, ctx, "id_country", "country", "_p2")
@@ -654,7 +674,7 @@ def insert_country_climat_links(spark: SparkSession, data_dir: str) -> DataFrame
         F.when(F.col("_bad"), "invalid").when(F.col("seq") == F.col("_first"), "inserted").otherwise("conflict"),
     ))
     added = reqs.filter(F.col("outcome") == "inserted").select("id_climat_type", "id_country")
-    TableStore(spark).write("country_climat_type", bridge.unionByName(added))
+    changed_tables(spark, "insert_country_climat_links").write("country_climat_type", bridge.unionByName(added))
     return reqs.select("seq", "outcome", "id_climat_type", "id_country")
 
 
@@ -664,8 +684,8 @@ def rekey_country_climat_links(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge = ctx.tables["country_climat_type"]
     reqs = _link_ids(ctx, "PUT").select(
         "seq", "body", "id_climat_type", "id_country",
-        integer_value("new_id_climat_type").alias("new_id_climat_type"),
-        integer_value("new_id_country").alias("new_id_country"),
+        json_integer("new_id_climat_type").alias("new_id_climat_type"),
+        json_integer("new_id_country").alias("new_id_country"),
     )
     ct = ctx.small("climat_type").select(F.col("id_climat_type").alias("new_id_climat_type"), F.lit(True).alias("_p1"))
     co = ctx.small("country").select(F.col("id_country").alias("new_id_country"), F.lit(True).alias("_p2"))
@@ -692,7 +712,7 @@ def rekey_country_climat_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("new_id_climat_type").alias("id_climat_type"), F.col("new_id_country").alias("id_country")
     )
     new_bridge = bridge.join(removed, ["id_climat_type", "id_country"], "left_anti").unionByName(added).distinct()
-    TableStore(spark).write("country_climat_type", new_bridge)
+    changed_tables(spark, "rekey_country_climat_links").write("country_climat_type", new_bridge)
     return reqs.select("seq", "outcome")
 
 
@@ -709,7 +729,7 @@ def delete_country_climat_links(spark: SparkSession, data_dir: str) -> DataFrame
         .when(F.col("_found").isNull(), "not_found").otherwise("deleted"),
     ))
     gone = reqs.filter(F.col("outcome") == "deleted").select("id_climat_type", "id_country").distinct()
-    TableStore(spark).write("country_climat_type", bridge.join(gone, ["id_climat_type", "id_country"], "left_anti"))
+    changed_tables(spark, "delete_country_climat_links").write("country_climat_type", bridge.join(gone, ["id_climat_type", "id_country"], "left_anti"))
     return reqs.select("seq", "outcome")
 
 
@@ -726,7 +746,7 @@ CHILDREN = {
 def delete_with_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply logged deletions of dimension rows, refused while child rows refer to them."""
     ctx = ApiContext(spark, data_dir)
-    store = TableStore(spark)
+    store = changed_tables(spark, "delete_with_restrict")
     reqs = ctx.of("DELETE", NAMED_TABLES, True).withColumn("_target", decimal_int(F.col("rest"), positive=True))
     outcomes = []
     for resource in NAMED_TABLES:

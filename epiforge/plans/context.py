@@ -32,7 +32,6 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self._tables: dict[str, DataFrame] = {}
-        self._place_ids: dict[tuple, tuple[DataFrame, int]] = {}
 
     def table(self, name: str) -> DataFrame:
         """A landed table (the lazy DataFrame is created once per name)."""
@@ -58,17 +57,3 @@ class Inputs:
         for name in ("country",):
             built[name] = materialize(built[name].coalesce(1))
         return built
-
-    def place_ids(self, feeds) -> tuple[DataFrame, int]:
-        """Raw place text -> id_country over the given feeds, checkpointed, with its row count.
-
-        Resolution runs once on the distinct texts of all the feeds; the row
-        count is the proven bound behind broadcasting the map.
-        """
-        key = tuple(spec.feed for spec in feeds)
-        if key not in self._place_ids:
-            from epiforge.plans.feeds import place_country_ids, raw_places
-
-            ids = materialize(place_country_ids(self, raw_places(self, feeds)).coalesce(1))
-            self._place_ids[key] = (ids, ids.count())
-        return self._place_ids[key]

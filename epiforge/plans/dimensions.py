@@ -20,8 +20,10 @@ from epiforge.functions import (
     title_case,
 )
 from epiforge.operators.ids import assign_ids
+from epiforge.schemas import WAREHOUSE_SCHEMAS
 from epiforge.session import bounded_broadcast
 from epiforge.sources.files import inline_table, read_input
+from epiforge.sources.store import TableStore
 
 # The seven continents with their ids, in the order the warehouse numbers them.
 CONTINENTS = (
@@ -319,19 +321,27 @@ def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return Inputs(spark, data_dir).dims
 
 
+def require_countries(country: DataFrame) -> None:
+    """Fail before anything is written if the build left no country."""
+    if country.isEmpty():
+        raise RuntimeError("no country survived the build; the country table is left unchanged")
+
+
 def build_disease_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disease dimension from the keyed disease document."""
-    return build_disease(read_input(spark, data_dir, "disease_catalog"))
+    """Replace the disease table from the keyed disease document; the facts, which refer to it, are emptied."""
+    store = TableStore(spark)
+    store.write("statement", spark.createDataFrame([], WAREHOUSE_SCHEMAS["statement"]))
+    return store.replace("disease", build_disease(read_input(spark, data_dir, "disease_catalog")))
 
 
 def build_climat_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Climate-type dimension, ids by list position."""
-    return build_climat_type(read_input(spark, data_dir, "climate_types"))
+    """Replace the climate-type table, ids by list position."""
+    return TableStore(spark).replace("climat_type", build_climat_type(read_input(spark, data_dir, "climate_types")))
 
 
 def build_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Health-region dimension from the attribute document."""
-    return _dims(spark, data_dir)["region"]
+    """Replace the health-region table from the attribute document."""
+    return TableStore(spark).replace("region", _dims(spark, data_dir)["region"])
 
 
 def build_gdp_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,13 +350,15 @@ def build_gdp_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country dimension."""
-    return _dims(spark, data_dir)["country"]
+    """Replace the country table, unless no country survives the build."""
+    country = _dims(spark, data_dir)["country"]
+    require_countries(country)
+    return TableStore(spark).replace("country", country)
 
 
 def build_country_climat_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-to-climate bridge."""
-    return _dims(spark, data_dir)["country_climat_type"]
+    """Replace the country-to-climate bridge."""
+    return TableStore(spark).replace("country_climat_type", _dims(spark, data_dir)["country_climat_type"])
 
 
 def region_key_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +381,7 @@ def list_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country with GDP as a plain number, as the country list returns it."""
     from epiforge.functions import parse_money
 
-    country = build_country_job(spark, data_dir)
+    country = _dims(spark, data_dir)["country"]
     return country.withColumn("pib", parse_money(F.col("pib").cast("string")))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from epiforge.functions import is_csv_member, parse_count, parse_iso_date
 from epiforge.operators.resolve import country_ids_by_code, resolve_places
 from epiforge.plans.context import Inputs
-from epiforge.plans.feeds import FEEDS, FeedSpec, member_filter
-from epiforge.session import bounded_broadcast
+from epiforge.plans.feeds import FEEDS, FeedSpec, member_filter, raw_places
+from epiforge.session import bounded_broadcast, materialize
 from epiforge.sources.store import TableStore
 
 # Every table whose place texts are resolved: (table, place column).
@@ -66,31 +66,33 @@ def unresolved_places(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_REASONS = ("excluded_member", "bad_date", "unresolved_place", "unknown_country", "missing_measure")
 
 
-def _reasons(inputs: Inputs, spec: FeedSpec) -> DataFrame:
+def resolved_places(inputs: Inputs) -> DataFrame:
+    """Place texts of all feeds that have a code: ``_place, _code`` and ``_id``, the country's id if the code names one.
+
+    One row per spelling, counted before it is broadcast, so that raw feed rows are joined where they are read.
+    """
+    codes = resolve_places(raw_places(inputs, FEEDS), inputs.table("name_aliases"), alias_bound=inputs.bounds["name_aliases"])
+    known = codes.where("iso_code IS NOT NULL").join(country_ids_by_code(inputs.dims["country"]), "iso_code", "left")
+    return bounded_broadcast(materialize(known.select(F.col("place").alias("_place"), F.col("iso_code").alias("_code"), F.col("id_country").alias("_id"))))
+
+
+def _reasons(inputs: Inputs, spec: FeedSpec, places: DataFrame) -> DataFrame:
     """Every raw row of one feed with the first reason it is dropped (NULL when kept)."""
     raw = inputs.table(spec.table)
     date = parse_iso_date(spec.date_col)
     measures_ok = F.lit(True)
     for _, src in spec.measures:
         measures_ok = measures_ok & parse_count(src).isNotNull()
-    ids, n_ids = inputs.place_ids((spec,))
-    with_ids = raw.withColumn("_place", F.col(spec.place_col)).join(
-        bounded_broadcast(ids.withColumnRenamed("place", "_place"), n_ids), "_place", "left"
-    )
-    codes = resolve_places(raw.select(F.col(spec.place_col).alias("place")), inputs.table("name_aliases"),
-                           alias_bound=inputs.bounds["name_aliases"])
-    with_codes = with_ids.join(
-        codes.withColumnRenamed("place", "_place").withColumnRenamed("iso_code", "_code"), "_place", "left"
-    )
+    placed = raw.join(places, raw[spec.place_col] == places["_place"], "left")
     member_ok = member_filter(spec)
     reason: Column = (
         F.when(~member_ok, "excluded_member")
         .when(date.isNull(), "bad_date")
         .when(F.col("_code").isNull(), "unresolved_place")
-        .when(F.col("id_country").isNull(), "unknown_country")
+        .when(F.col("_id").isNull(), "unknown_country")
         .when(~measures_ok, "missing_measure")
     )
-    return with_codes.withColumn("reason", reason).drop("_place", "_code", "id_country")
+    return placed.withColumn("reason", reason).drop("_place", "_code", "_id")
 
 
 def feed_rejects_report(spark: SparkSession, data_dir: str, quarantine: bool = True) -> DataFrame:
@@ -101,9 +103,10 @@ def feed_rejects_report(spark: SparkSession, data_dir: str, quarantine: bool = T
     """
     inputs = Inputs(spark, data_dir)
     store = TableStore(spark)
+    places = resolved_places(inputs)
     parts = []
     for spec in FEEDS:
-        rejected = _reasons(inputs, spec).filter(F.col("reason").isNotNull())
+        rejected = _reasons(inputs, spec, places).filter(F.col("reason").isNotNull())
         if quarantine:
             rejected = store.replace(
                 f"quarantine_{spec.feed}", rejected.withColumn("feed", F.lit(spec.feed))

@@ -13,11 +13,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiforge import __version__
 from epiforge.functions import to_json_record
 from epiforge.operators.ids import assign_ids
-from epiforge.plans.context import Inputs
+from epiforge.plans.context import SEED_TABLES, Inputs
+from epiforge.plans.dimensions import require_countries
 from epiforge.plans.feeds import ALL_MEASURES, FEEDS, FeedSpec, clean_feed, roll_up_feeds
 from epiforge.session import new_run_id
+from epiforge.sources.files import files_state
 from epiforge.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,8 @@ STATEMENT_COLUMNS = (
 DIMENSION_LOAD_ORDER = ("climat_type", "continent", "region", "country", "country_climat_type")
 WAREHOUSE_TABLES = ("disease",) + DIMENSION_LOAD_ORDER + ("statement",)
 
+FACT_INPUTS = tuple(spec.table for spec in FEEDS) + SEED_TABLES
+
 # Child table -> parent tables it refers to (foreign keys).
 REFERENCES = {
     "statement": ("disease", "country"),
@@ -52,9 +57,9 @@ def conform_facts(df: DataFrame) -> DataFrame:
     )
 
 
-def facts_frame(inputs: Inputs, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
-    """The cleaned feeds in the fact layout, not yet numbered (one plan for all feeds)."""
-    return conform_facts(roll_up_feeds(inputs, feeds))
+def facts_frame(inputs: Inputs) -> DataFrame:
+    """The facts without their ids, as reports read them."""
+    return statements_frame(inputs).drop("id_statement")
 
 
 def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
@@ -71,8 +76,16 @@ def number_facts(facts: DataFrame, start: int = 1) -> DataFrame:
 
 
 def statements_frame(inputs: Inputs) -> DataFrame:
-    """The fact table as a load would write it (lazy)."""
-    return number_facts(facts_frame(inputs))
+    """The fact table as a load would write it, built once for each state of the input files.
+
+    The first reader writes it to the shared folder under a name that the input files determine; later readers,
+    in this session or another, scan that table. Request-log jobs write elsewhere, so it never holds their changes.
+    """
+    store = TableStore(inputs.spark)
+    name = f"facts-{__version__}-{files_state(inputs.spark, inputs.data_dir, FACT_INPUTS)}"
+    if store.exists(name):
+        return store.read(name)
+    return store.replace(name, number_facts(conform_facts(roll_up_feeds(inputs, FEEDS))))
 
 
 # --------------------------------------------------------------------------- loads
@@ -123,9 +136,7 @@ def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 def load_dimensions_into(inputs: Inputs, store: TableStore) -> dict[str, DataFrame]:
     """Write climates, continents, regions, countries and the bridge, parents first."""
     dims = inputs.dims
-    country = dims["country"]
-    if not country.take(1):
-        raise RuntimeError("no country survived the build; the country table is left unchanged")
+    require_countries(dims["country"])
     written = {}
     for name in DIMENSION_LOAD_ORDER:
         written[name] = store.replace(name, dims[name])

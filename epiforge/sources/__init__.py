@@ -1,26 +1,22 @@
 """Sources and sinks."""
 
 from epiforge.sources.files import (
-    csv_lines_to_rows,
     inline_table,
-    read_feed_csv,
+    read_feed_files,
     read_input,
     read_json_array,
     read_keyed_json,
-    read_zipped_lines,
 )
 from epiforge.sources.jdbc import jdbc_append, jdbc_scan
 from epiforge.sources.store import TableStore
 
 __all__ = [
     "TableStore",
-    "csv_lines_to_rows",
     "inline_table",
     "jdbc_append",
     "jdbc_scan",
-    "read_feed_csv",
+    "read_feed_files",
     "read_input",
     "read_json_array",
     "read_keyed_json",
-    "read_zipped_lines",
 ]

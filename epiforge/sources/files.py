@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import io
+import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from urllib.parse import quote
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import csv, fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,109 +28,51 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_feed_csv(spark: SparkSession, path, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read CSV feeds with a header, every cell as text.
+def _open(path: str):
+    """A file of any store that Arrow knows, opened inside a task."""
+    store, place = fs.FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", path), safe=":/@"))
+    return store.open_input_file(place)
 
-    No schema inference (it costs an extra pass and guesses differently per
-    file); the cells are cast later by the feed's own parsers. Columns are
-    selected by header name, never by position.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if columns is None:
-        return df
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c)
-            for c in columns
-        ]
-    )
 
+def read_feed_files(spark: SparkSession, path: str | list[str], columns: Sequence[str], suffix: str = ".csv") -> DataFrame:
+    """Rows of CSV files and of the CSV members of ZIP archives: ``source_file`` and ``columns``, every cell as text.
 
-_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-
-
-def _unzip_lines(member_suffix: str, chunk_rows: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for archive, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir() or not info.filename.endswith(member_suffix):
-                            continue
-                        rows: list[tuple] = []
-                        with zf.open(info) as fh:
-                            text = io.TextIOWrapper(fh, encoding="utf-8", newline="")
-                            for i, line in enumerate(text):
-                                rows.append((archive, info.filename, i, line.rstrip("\r\n")))
-                                if len(rows) >= chunk_rows:
-                                    yield pd.DataFrame(rows, columns=_LINE_SCHEMA.names)
-                                    rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=_LINE_SCHEMA.names)
-
-    return run
-
-
-def read_zipped_lines(
-    spark: SparkSession, path, member_suffix: str = ".csv", chunk_rows: int = 50_000
-) -> DataFrame:
-    """Raw text lines of the archive members whose names end in ``member_suffix``.
-
-    Archives are read as binary files and opened inside tasks, so several
-    archives unzip in parallel; one archive must fit in a task's memory.
-    The suffix test is case-sensitive (``.CSV`` members are skipped).
-    Output: archive, member, line_no (0 is the header), text.
+    Each file is parsed by its own header, so files may order their columns differently. A column that a file lacks is
+    NULL, as are empty cells; quoted cells may hold line breaks; a row with more or fewer cells than its header is an error.
+    Of an archive, members whose names end in ``suffix`` are read (``.CSV`` is another suffix). Every file or
+    member is a task of its own, which reads it as a stream, so none has to fit in memory. Empty files give no rows.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(_unzip_lines(member_suffix, chunk_rows), _LINE_SCHEMA)
-
-
-def csv_lines_to_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse zipped CSV lines into rows, binding cells to each member's own header.
-
-    Members may order their columns differently; each data line is matched
-    to the header line of its member by position. Output: archive, member,
-    then ``columns`` as text (NULL where a member lacks the column).
-    """
-    commas = F.max(F.regexp_count("text", F.lit(",")))  # at least as many cells as any header has
-    max_fields = (lines.filter(F.col("line_no") == 0).agg(commas).first()[0] or 0) + 1
-    schema = ", ".join(f"_c{i} string" for i in range(max_fields))
-
-    def cells(text: Column) -> Column:
-        parsed = F.from_csv(text, schema)
-        return F.array(*[parsed[f"_c{i}"] for i in range(max_fields)])
-
-    headers = lines.filter(F.col("line_no") == 0).select(
-        "archive", "member", cells(F.col("text")).alias("header")
-    )
-    body = lines.filter(F.col("line_no") > 0).select(
-        "archive", "member", "line_no", cells(F.col("text")).alias("cells")
-    )
-    keyed = body.join(headers, ["archive", "member"], "inner").select(
-        "archive",
-        "member",
-        "line_no",
-        F.map_from_arrays(
-            F.transform("header", lambda h, i: F.coalesce(h, F.concat(F.lit("_blank"), i.cast("string")))),
-            F.col("cells"),
-        ).alias("kv"),
-    )
-    return keyed.select(
-        "archive", "member", *[F.col("kv").getItem(c).alias(c) for c in columns]
-    )
+    schema = ", ".join(f"`{name}` string" for name in ("source_file", *columns))
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                names: list[str | None] = [None]
+                if path.endswith(".zip"):
+                    with _open(path) as file, zipfile.ZipFile(file) as archive:
+                        names = [info.filename for info in archive.infolist() if info.file_size and info.filename.endswith(suffix)]
+                yield pa.record_batch([pa.array([path] * len(names), pa.string()), pa.array(names, pa.string())], ["path", "member"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = {
+            "read_options": csv.ReadOptions(block_size=1 << 24),
+            "parse_options": csv.ParseOptions(newlines_in_values=True),
+            "convert_options": csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string()), include_columns=list(columns),
+                                                  include_missing_columns=True, strings_can_be_null=True, null_values=[""]),
+        }
+        for batch in batches:
+            for path, member in zip(*(column.to_pylist() for column in batch.columns)):
+                with ExitStack() as opened:
+                    stream = opened.enter_context(_open(path))
+                    if member:
+                        stream = opened.enter_context(opened.enter_context(zipfile.ZipFile(stream)).open(member))
+                    for part in csv.open_csv(stream, **options):
+                        name = pa.array([member or path.rsplit("/", 1)[-1]] * len(part), pa.string())
+                        yield pa.record_batch([name, *part.columns], ["source_file", *columns])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("path")
+    found = files.mapInArrow(members, "path string, member string")
+    return found.repartition(max(1, found.count())).mapInArrow(rows, schema)
 
 
 def read_keyed_json(spark: SparkSession, path, value_schema: T.StructType, key_name: str = "name") -> DataFrame:
@@ -160,6 +105,18 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema) -> DataFram
     return spark.createDataFrame(list(rows), schema)
 
 
+def files_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short text that changes whenever a file of the named tables is added, removed or rewritten.
+
+    Only the files' paths, sizes and times of change are looked at, not what they hold.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    number, marks = files.agg(F.count(F.lit(1)), F.sum(F.abs(mark))).first()
+    return f"{number}-{marks}"
+
+
 def count_rows(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, int]:
     """Row counts of several landed tables in one job (Parquet footers only)."""
     parts = [read_input(spark, data_dir, n).select(F.lit(n).alias("t")) for n in names]

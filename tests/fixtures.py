@@ -58,8 +58,8 @@ COVID = [
 ]
 
 
-def write_inputs(spark, folder: str) -> str:
-    """Write every fixture table as ``<folder>/<name>.parquet``; returns ``folder``."""
+def write_inputs(spark, folder: str, **changed: list) -> str:
+    """Write every fixture table, or the rows given for it, as ``<folder>/<name>.parquet``; returns ``folder``."""
     covid_rows = [
         (note, place, None, None, date, c, d, r, a, None, "covid-feed/daily.csv")
         for note, place, date, c, d, r, a in COVID
@@ -78,6 +78,6 @@ def write_inputs(spark, folder: str) -> str:
         "covid_summary": [("Aland", "5", "1", "2", "2", None, "1000", "summary/w1.csv")],
         "api_requests": [],
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | changed).items():
         spark.createDataFrame(rows, INPUT_SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder

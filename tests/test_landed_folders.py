@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from epiforge.operators.checks import is_json_object
 from epiforge.operators.rollup import sum_measures
 from epiforge.plans import analytics, dimensions
-from epiforge.sources.files import csv_lines_to_rows
 from epiforge.streaming.request_rates import stream_request_rates
 
 
@@ -32,12 +31,6 @@ def test_an_overflowing_place_does_not_vanish_from_its_country(spark):
     assert {row.country: row.n for row in totals.collect()} == {"a": None, "b": 7}
 
 
-def test_wide_archive_members_keep_all_columns(spark):
-    names = [f"c{i}" for i in range(100)]
-    lines = spark.createDataFrame([("a.zip", "m.csv", 0, ",".join(names)), ("a.zip", "m.csv", 1, ",".join(map(str, range(100))))], "archive string, member string, line_no long, text string")
-    assert csv_lines_to_rows(lines, ["c0", "c99"]).first()[2:] == ("0", "99")
-
-
 def test_dimension_list_and_wealth_groups(spark, sf0001):
     listed = dimensions.list_dimension_rows(spark, sf0001).toPandas()
     assert set(listed.resource) == {"disease", "region", "continent", "climat_type", "country_climat_type"}

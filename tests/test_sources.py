@@ -5,37 +5,30 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import types as T
-
 from epiforge.plans.dimensions import ATTRIBUTE_DOC_SCHEMA, COUNTRY_DOC_SCHEMA
-from epiforge.sources import TableStore, csv_lines_to_rows, read_feed_csv, read_json_array, read_keyed_json
-from epiforge.sources.files import read_zipped_lines
-
-
-def test_zipped_csv_members(spark):
-    # Made-up archive members and places for the test.
-    folder = tempfile.mkdtemp(prefix="epiforge-zip-")
-    with zipfile.ZipFile(os.path.join(folder, "feed.zip"), "w") as zf:
-        zf.writestr("a/daily.csv", "Date,Country/Region,Confirmed\n2020-01-22,Aland,10\n2020-01-23,Aland,12\n")
-        zf.writestr("a/other.csv", "Country/Region,Date,Confirmed\nBora,2020-01-22,3\n")
-        zf.writestr("a/backup.CSV", "Date,Country/Region,Confirmed\n2020-01-22,Skip,1\n")
-    lines = read_zipped_lines(spark, os.path.join(folder, "*.zip"))
-    rows = csv_lines_to_rows(lines, ["Date", "Country/Region", "Confirmed"])
-    got = sorted((r["member"], r["Date"], r["Country/Region"], r["Confirmed"]) for r in rows.collect())
-    assert got == [
-        ("a/daily.csv", "2020-01-22", "Aland", "10"),
-        ("a/daily.csv", "2020-01-23", "Aland", "12"),
-        ("a/other.csv", "2020-01-22", "Bora", "3"),
+from epiforge.sources import TableStore, read_feed_files, read_json_array, read_keyed_json
+
+
+def test_feed_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up files, archive members and places for the test.
+    with zipfile.ZipFile(tmp_path / "feed one.zip", "w") as archive:
+        archive.writestr("a/daily.csv", 'Date,Country/Region,Confirmed\n2020-01-22,"Aland\nNorth",10\n2020-01-23,Aland,\n')
+        archive.writestr("a/other.csv", "Country/Region,Date,Confirmed\nBora,2020-01-22,3\n")
+        archive.writestr("a/backup.CSV", "Date,Country/Region,Confirmed\n2020-01-22,Skip,1\n")
+        archive.writestr("a/empty.csv", "")
+    (tmp_path / "plain.csv").write_text("Confirmed,Country/Region\n1.5,Cay\n")
+    (tmp_path / "turned.csv").write_text("Country/Region,Confirmed\nDune,7\n")
+    rows = read_feed_files(spark, str(tmp_path), ["Date", "Country/Region", "Confirmed"])
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("a/daily.csv", "2020-01-22", "Aland\nNorth", "10"), ("a/daily.csv", "2020-01-23", "Aland", None), ("a/other.csv", "2020-01-22", "Bora", "3"),
+        ("plain.csv", None, "Cay", "1.5"), ("turned.csv", None, "Dune", "7"),
     ]
 
 
-def test_feed_csv_reads_text_by_header(spark):
-    folder = tempfile.mkdtemp(prefix="epiforge-csv-")
-    with open(os.path.join(folder, "f.csv"), "w") as fh:
-        fh.write("Country,Cumulative no. of cases,Date\nAland,1.5,2009-04-24\n")
-    df = read_feed_csv(spark, folder, ["Date", "Country", "Cumulative no. of cases", "Missing"])
-    assert [tuple(r) for r in df.collect()] == [("2009-04-24", "Aland", "1.5", None)]
-    assert all(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
+def test_wide_files_keep_all_columns(spark, tmp_path):
+    names = [f"c{i}" for i in range(100)]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(100))) + "\n")
+    assert read_feed_files(spark, str(tmp_path), names).first()[1:] == tuple(map(str, range(100)))
 
 
 def test_keyed_and_array_json_round_trip(spark):
