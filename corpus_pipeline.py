@@ -15,10 +15,20 @@ from epiforge.llm import exact_dedup, mixing, queries, simhash, toxicity, window
 from epiforge.session import materialize
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``; null ids match each other."""
-    ids = ids.select(F.col("doc_id").alias("wanted_id"))
-    return docs.join(ids, docs.doc_id.eqNullSafe(ids.wanted_id), "left_semi")
+ROW_KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, since ids may be null or repeated.
+
+    It is written before anything reads it: numbers given anew by each scan might differ.
+    """
+    return materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
+def _chosen(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose key is the ``doc_id`` of one of ``rows``, without the key."""
+    return keyed.join(rows.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,18 +39,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _with_ids(docs, exact_dedup.label_copies(docs).where("kept"))
+    keyed = _keyed(docs)
+    return _chosen(keyed, exact_dedup.label_copies(keyed, id_col=ROW_KEY).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
-    return _with_ids(docs, simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2).where("doc_id <=> component_id"))
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicate_groups(keyed, id_col=ROW_KEY, shingle_words=3, max_distance=2)
+    return _chosen(keyed, groups.where("doc_id = component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), F.col("copies")).alias("taken_copies"))
-    return docs.join(taken, docs.doc_id.eqNullSafe(taken.taken_id)).withColumn("taken_copies", F.explode("taken_copies")).select(docs.columns)
+    keyed = _keyed(docs)
+    taken = mixing.mix_sources(keyed, id_col=ROW_KEY).where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), F.sequence(F.lit(1), F.col("copies")).alias("taken_copies"))
+    return keyed.join(taken, ROW_KEY).withColumn("taken_copies", F.explode("taken_copies")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

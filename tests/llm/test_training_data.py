@@ -260,3 +260,15 @@ def test_pipeline_keeps_columns_and_drops_copies(spark):
         before, kept = kept, stage(spark, kept, folder).cache()
         assert kept.columns == before.columns and 0 < kept.count() <= before.count()
     assert exact_dedup.label_copies(kept).where("group_size > 1").isEmpty()
+
+
+def test_stages_tell_rows_with_null_or_repeated_ids_apart(spark):
+    import corpus_pipeline
+
+    texts = [_text(i, 60) for i in range(40)]
+    rows = [(None if i % 3 else 7, text, "a") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_duplicates):
+        assert sorted(row.text for row in stage(spark, docs, "").collect()) == sorted(texts)
+    mixed = Counter(row.text for row in corpus_pipeline.mix(spark, spark.createDataFrame(rows, docs.schema), "").collect())
+    assert max(mixed.values()) <= 2 and abs(sum(mixed.values()) - 60) <= 1
