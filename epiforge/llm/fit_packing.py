@@ -75,7 +75,7 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id
     ids come before). Documents longer than ``size`` are split into segments without loss. Each task packs
     about ``block_tokens`` at a time, without an exchange.
 
-    Null and empty texts are a lone ``end_id``. Null ids and repeated rows are packed like any other. An empty table
+    Names of added tokens in a text are ordinary text. Null and empty texts are a lone ``end_id``. Null ids and repeated rows are packed like any other. An empty table
     gives an empty result. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -83,7 +83,7 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = encoder(vocabulary), end_id.to_bytes(4, "little")
+        words, end = encoder(vocabulary, plain=True), end_id.to_bytes(4, "little")
         number = TaskContext.get().partitionId() << 40
         pieces: list[tuple[object, int, bytes]] = []
         waiting, doc_type = 0, None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -24,10 +25,11 @@ class Encoder(dict):
 
     A single space always starts a new piece in byte-level BPE, so a text's ids are
     those of its space-separated words in turn. Texts with longer blanks are
-    encoded whole. The names of special tokens are ordinary text.
+    encoded whole. Names of added tokens such as ``<|endoftext|>`` get their single id, or with ``plain`` are ordinary
+    text, for uses in which that id must mark nothing but the ends of documents.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, plain: bool = False):
         hidden = (b for b in range(256) if b not in PRINTED)
         byte_of = {chr(b): b for b in PRINTED} | {chr(256 + i): b for i, b in enumerate(hidden)}
         model = json.loads(vocabulary)
@@ -36,6 +38,8 @@ class Encoder(dict):
         self.size = 1 + max(*self.tokens, *special)
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks={t: i for i, t in self.tokens.items()}, special_tokens={}).encode_ordinary
         self._marks = {mark: self._ids(mark) for mark in ",."}
+        self._added = {} if plain else {token["content"]: array("I", [token["id"]]).tobytes() for token in model["added_tokens"]}
+        self._names = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")")
 
     def _ids(self, text: str) -> bytes:
         return array("I", self._encode(text)).tobytes()
@@ -56,6 +60,11 @@ class Encoder(dict):
         """Ids of the whole text; none for null and empty texts."""
         if not text:
             return b""
+        if any(name in text for name in self._added):
+            return b"".join(self._added.get(part) or self._encode_words(part) for part in self._names.split(text) if part)
+        return self._encode_words(text)
+
+    def _encode_words(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             return self._ids(first) + b"".join(map(self.__getitem__, rest))
@@ -64,9 +73,9 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> Encoder:
-    """One encoder for each worker process and vocabulary (the JSON file's text)."""
-    return Encoder(vocabulary)
+def encoder(vocabulary: str, plain: bool = False) -> Encoder:
+    """One encoder for each worker process, vocabulary (the JSON file's text) and treatment of added tokens."""
+    return Encoder(vocabulary, plain)
 
 
 def read_vocabulary(path: str) -> str:

@@ -138,7 +138,7 @@ def pack_in_order(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id
     partitions; each task packs its own documents without an exchange, planning
     about ``block_tokens`` at a time and leaving the last window open in between.
 
-    Null and empty texts are a lone ``end_id``. Null ids and repeated rows are packed like any
+    Names of added tokens in a text get their single id. Null and empty texts are a lone ``end_id``. Null ids and repeated rows are packed like any
     other. An empty table gives an empty result. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -15,6 +15,7 @@ from pyspark.sql import Row
 from epiforge.llm import exact_dedup, fit_packing, mixing, neighbours, sharding, simhash, token_scan, toxicity, url_filter, window_packing
 from epiforge.llm.components import connected_components
 from epiforge.llm.queries import URL_RULES, tokenizer_path
+from epiforge.llm.tokens import Encoder, read_vocabulary
 
 # "digest", "size" and "kept" clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, digest string, size int, kept boolean"
@@ -121,11 +122,11 @@ def test_split_of_many_small_texts_is_near_equal(spark):
     assert len(sizes) == 7 and sizes.max() - sizes.min() <= 0.02 * sizes.mean()
 
 
-def _encoded(text: str) -> list[int]:
+def _encoded(text: str, plain: bool = False) -> list[int]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -138,6 +139,13 @@ def test_windows_hold_every_id_once(docs, rows):
         assert window.length.sum() <= 64 and window.offset.tolist() == [0, *window.length.cumsum()][:-1]
 
 
+def test_names_of_added_tokens_get_one_id_unless_plain():
+    vocabulary = read_vocabulary(tokenizer_path())
+    for text in ("<|endoftext|>", "one <|endoftext|> two", "a.<|endoftext|><|endoftext|>\n b  c", "<|endoftext|", "none"):
+        for plain in (False, True):
+            assert np.frombuffer(Encoder(vocabulary, plain).encode(text), "<u4").tolist() == _encoded(text, plain)
+
+
 def test_planned_windows_are_the_cheapest():
     random = np.random.default_rng(0)
     for _ in range(50):
@@ -163,7 +171,7 @@ def test_matrix_holds_every_id_once(docs, rows):
             parts.setdefault(doc, []).append((start, ids[a:b].tolist()))
     for i, text in rows:
         if i not in (6, None):
-            assert [x for _, part in sorted(parts[i]) for x in part] == [*_encoded(text), 50256]
+            assert [x for _, part in sorted(parts[i]) for x in part] == [*_encoded(text, plain=True), 50256]
 
 
 def test_best_fit_takes_the_tightest_sequence():
