@@ -145,10 +145,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
         out = []
         if len(ids) and len(query_ids):
             matrix = _matrix(data["vector"], width)
+            repeated = len(np.unique(ids)) < len(ids)
             for query_id, vector in zip(query_ids, _matrix(query["vector"], width)):
                 scores = np.einsum("ij,j->i", matrix, vector)  # the same sum for equal vectors, so ties are exact
                 best = np.lexsort((ids, -scores))
-                best = best[ids[best] != query_id][:k]
+                best = best[ids[best] != query_id]
+                if repeated:  # only the best row of an id counts, or its copies would push others out
+                    best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                best = best[:k]
                 out.append((np.full(len(best), query_id), ids[best], scores[best]))
         columns = [np.concatenate(part) for part in zip(*out)] or [np.array([], int), np.array([], int), np.array([])]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))

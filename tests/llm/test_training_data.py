@@ -220,6 +220,14 @@ def test_neighbours_match_brute_force_when_all_leaves_are_open(spark):
     assert set(found.query_id) == set(range(0, 400, 20))
 
 
+def test_copies_of_one_id_leave_room_for_other_neighbours(spark):
+    vectors = [(1, [1.0, 0.0])] + [(2, [0.9, 0.1])] * 20 + [(i, [0.9 - i / 100, 0.2]) for i in range(3, 9)]
+    vectors += [(i, [-1.0, 0.0]) for i in range(100, 140)]  # so many that every tree splits between them and the others
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id = 1"), k=5).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [2, 3, 4, 5, 6]
+
+
 def test_rules_win_and_odd_addresses_are_judged(spark):
     urls = {"http://Sub.Example.org/es/1?q=/": ("example.org/es/", "block"), "https://a.com/fr/x": ("com/fr/", "allow"), "http://notorg/": None, "http://x.org": None, None: None, "no scheme": None, "": None}
     pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id long, url string, verdict string")
