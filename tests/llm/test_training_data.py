@@ -122,6 +122,15 @@ def test_split_of_many_small_texts_is_near_equal(spark):
     assert len(sizes) == 7 and sizes.max() - sizes.min() <= 0.02 * sizes.mean()
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 20])
+def test_small_tables_fill_some_of_many_shards(spark, count):
+    last = next(text for text in map(str, range(10_000)) if xxhash.xxh64_intdigest(text, 42) >> 59 == 0b01111)  # near the end of the order
+    few = spark.createDataFrame([(i, last if i == 0 else f"{i:0{len(last)}}") for i in range(count)], "doc_id long, text string")
+    found = sharding.shard_by_size(few, shards=40).toPandas()
+    assert sorted(found.doc_id) == list(range(count)) and found.shard.between(0, 39).all()
+    assert all(sorted(shard.slot) == list(range(len(shard))) for _, shard in found.groupby("shard"))
+
+
 def _encoded(text: str, plain: bool = False) -> list[int]:
     from tokenizers import Tokenizer
 
