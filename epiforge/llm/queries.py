@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiforge.llm import exact_dedup, fit_packing, mixing, neighbours, sharding, simhash, toxicity, url_filter, window_packing
+from epiforge.llm import collocations, exact_dedup, fit_packing, language_id, mixing, neighbours, sharding, simhash, toxicity, url_filter, window_packing
 
 TOXIC_FROM = 0.3
 
@@ -94,3 +94,19 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth id, among all vectors."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def rank_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words bind each other most, with the counts behind their scores."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"), least=30, longest=4, top=2000)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the labelled ones outside the held-out quarter.
+
+    Every text with a letter gets the nearest language; ``rejected`` tells which are unlike all texts of that language.
+    """
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language_id.identify_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
