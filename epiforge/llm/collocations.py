@@ -5,6 +5,9 @@ level is its merge-join with the words that follow at the adjacent position, aft
 the phrases that are frequent enough: no phrase can be more frequent than one it contains. Counting
 the groups of a level gives its frequent phrases.
 
+Most pairs of frequent words are rare. So the groups are first counted by a hash alone, and only phrases with a frequent hash
+are written out and counted exactly. Both semi-joins go through bitmaps of fixed size: what passes by chance costs time, not correctness.
+
 A relation is stored in blocks of whole pieces. In a block, positions run on through all pieces, an empty one stands
 between two pieces, and phrases are numbered; so joining adjacent positions means shifting an array.
 """
@@ -12,6 +15,7 @@ between two pieces, and phrases are numbered; so joining adjacent positions mean
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +36,18 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 # words: number of the word at each position; groups: number of the phrase that starts there; -1 for none.
 BLOCK = "lang string, words binary, vocabulary array<string>, groups binary, phrases array<string>, counts array<long>"
 FILTER_BITS = 1 << 26
+PLACE_SHIFT = 24  # phrases are counted by the other 40 bits of their hash
 Batches = Iterator[pa.RecordBatch]
 
 
+def _list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _block(lang: str, words: np.ndarray, vocabulary: pa.Array, groups: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.record_batch({
-        "lang": pa.array([lang], pa.string()), "words": pa.array([words.astype("<i4").tobytes()]), "vocabulary": one(vocabulary),
-        "groups": pa.array([groups.astype("<i4").tobytes()]), "phrases": one(phrases), "counts": one(pa.array(counts, pa.int64())),
+        "lang": pa.array([lang], pa.string()), "words": pa.array([words.astype("<i4").tobytes()]), "vocabulary": _list(vocabulary),
+        "groups": pa.array([groups.astype("<i4").tobytes()]), "phrases": _list(phrases), "counts": _list(pa.array(counts, pa.int64())),
     })
 
 
@@ -76,36 +84,73 @@ def _read_words(size: int) -> Callable[[Batches], Batches]:
             for number, lang in enumerate(langs.dictionary.to_pylist()):
                 for part in _parts(batch.column(1).filter(pc.equal(langs.indices, number)), size):
                     numbers, words = _words(part)
-                    if len(words):
-                        yield _block(lang, numbers, words, numbers, words, np.bincount(numbers[numbers >= 0], minlength=len(words)))
+                    if len(words):  # as phrases of one word; a second list of the words would only repeat them
+                        yield _block(lang, numbers[:0], words[:0], numbers, words, np.bincount(numbers[numbers >= 0], minlength=len(words)))
 
     return run
 
 
-def _extend(length: int, frequent: np.ndarray) -> Callable[[Batches], Batches]:
-    """Task function: the relation of ``length - 1`` words to that of ``length``, by way of the frequent phrases' filter."""
-    bits = len(frequent) * 8
+def _hashes(phrases: pa.Array, seed: int) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases.to_pylist()), np.uint64, len(phrases))
+
+
+def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint64(len(bitmap) * 8)
+    return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+@dataclass
+class _Join:
+    """One block of a relation joined with the words that follow: positions, and the distinct pairs of phrase and next word."""
+
+    row: dict[str, pa.Scalar]
+    length: int  # of the longer phrases
+    frequent: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.lang = self.row["lang"].as_py()
+        self.groups, words = (np.frombuffer(self.row[name].as_buffer(), "<i4") for name in ("groups", "words"))
+        self.phrases, self.vocabulary = self.row["phrases"].values, self.row["vocabulary"].values
+        if self.length == 2:
+            words, self.vocabulary = self.groups, self.phrases
+        seed = xxhash.xxh64_intdigest(self.lang, 42)
+        hashes = _hashes(self.phrases, seed)
+        alive = np.append(_passes(self.frequent, hashes), False)[self.groups]  # the last is for -1
+        self.at = np.flatnonzero(alive[:-1] & alive[1:])
+        following, self.next_word = np.unique(words[self.at + self.length - 1], return_inverse=True)
+        self.vocabulary = self.vocabulary.take(pa.array(following))
+        pairs, self.pair_at, self.counts = np.unique(self.groups[self.at] * np.int64(len(following)) + self.next_word, return_inverse=True, return_counts=True)
+        self.first, self.last = np.divmod(pairs, max(1, len(following)))
+        mixed = (hashes[self.first] * np.uint64(0x9E3779B97F4A7C15) + _hashes(self.vocabulary, seed)[self.last]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        self.hashes = mixed >> np.uint64(PLACE_SHIFT)
 
+
+def _joins(batches: Batches, length: int, frequent: np.ndarray) -> Iterator[_Join]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield _Join({name: batch.column(name)[row] for name in batch.schema.names}, length, frequent)
+
+
+def _count_places(length: int, frequent: np.ndarray) -> Callable[[Batches], Batches]:
+    """Task function: how often each hash of a phrase of ``length`` words occurs in a block."""
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                lang = batch.column(0)[row].as_py()
-                words, groups = (np.frombuffer(batch.column(i)[row].as_buffer(), "<i4") for i in (1, 3))
-                vocabulary, phrases = batch.column(2)[row].values, batch.column(4)[row].values
-                seed = xxhash.xxh64_intdigest(lang, 42)
-                place = np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases.to_pylist()), np.uint64, len(phrases)) % np.uint64(bits)
-                kept = np.append(frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1, 0).astype(bool)  # the last is for -1
-                alive = kept[groups]
-                at = np.flatnonzero(alive[:-1] & alive[1:])
-                following, words_left = np.unique(words[at + length - 1], return_inverse=True)
-                pairs, numbers, counts = np.unique(groups[at].astype(np.int64) * (len(following) or 1) + words_left, return_inverse=True, return_counts=True)
-                if not len(pairs):
-                    continue
-                vocabulary = vocabulary.take(pa.array(following))
-                longer = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(following))), vocabulary.take(pa.array(pairs % len(following))), " ")
-                next_words, next_groups = np.full(len(words), -1, np.int32), np.full(len(words), -1, np.int32)
-                next_words[at + length - 1], next_groups[at] = words_left, numbers
-                yield _block(lang, next_words, vocabulary, next_groups, longer, counts)
+        for join in _joins(batches, length, frequent):
+            yield pa.record_batch([_list(pa.array(join.hashes.astype(np.int64))), _list(pa.array(join.counts, pa.int64()))], ["places", "counts"])
+
+    return run
+
+
+def _extend(length: int, frequent: np.ndarray, likely: np.ndarray) -> Callable[[Batches], Batches]:
+    """Task function: the relation of ``length - 1`` words to that of ``length``, without phrases whose hash is rare."""
+    def run(batches: Batches) -> Batches:
+        for join in _joins(batches, length, frequent):
+            kept = _passes(likely, join.hashes)
+            at = np.flatnonzero(kept[join.pair_at])
+            words, groups = np.full(len(join.groups), -1, np.int32), np.full(len(join.groups), -1, np.int32)
+            words[join.at[at] + length - 1] = join.next_word[at]
+            groups[join.at[at]] = (np.cumsum(kept) - 1)[join.pair_at[at]]
+            phrases = pc.binary_join_element_wise(join.phrases.take(pa.array(join.first[kept])), join.vocabulary.take(pa.array(join.last[kept])), " ")
+            yield _block(join.lang, words, join.vocabulary, groups, phrases, join.counts[kept])
 
     return run
 
@@ -117,11 +162,11 @@ def _persist(relation: DataFrame) -> DataFrame:
     return relation.sparkSession.read.parquet(path)
 
 
-def _filter(frequent: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the hash of every frequent phrase is set; few other phrases pass it."""
-    place = F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS))
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every hash of the one column is set; few others are."""
+    place = F.pmod(hashes[0], F.lit(FILTER_BITS)).alias("place")
     bit = F.expr("shiftleft(1, CAST(place & 7 AS INT))")
-    held = frequent.select(place.alias("place")).groupBy(F.shiftright("place", 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    held = hashes.select(place).groupBy(F.shiftright("place", 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     bitmap[held["byte"].to_numpy()] = held["bits"].to_numpy()
     return bitmap
@@ -141,7 +186,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
     levels = []
     for length in range(1, longest + 1):
         if length > 1:
-            relation = _persist(relation.mapInArrow(_extend(length, _filter(levels[-1])), BLOCK))
+            frequent = _bitmap(levels[-1].select(F.xxhash64("lang", "phrase")))
+            places = relation.mapInArrow(_count_places(length, frequent), "places array<long>, counts array<long>")
+            places = places.select(F.explode(F.arrays_zip("places", "counts")).alias("at")).groupBy("at.places").agg(F.sum("at.counts").alias("f"))
+            relation = _persist(relation.mapInArrow(_extend(length, frequent, _bitmap(places.where(F.col("f") >= least).select("places"))), BLOCK))
         groups = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("group")).select("lang", "group.*")
         counted = groups.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.sum("counts").alias("f")).where(F.col("f") >= least)
         levels.append(_persist(counted.select("lang", "phrase", F.lit(length).alias("length"), "f")))
