@@ -14,6 +14,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Byte-level vocabularies write these bytes as themselves, the others as characters from 256 on.
 PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 CACHED_WORDS = 600_000
+# A blank of any length is one piece, but the last character of one before a word goes with the word.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class _LongBlank(Exception):
@@ -36,13 +38,22 @@ class Encoder(dict):
         special = {token["id"] for token in model["added_tokens"]}
         self.tokens = {i: bytes(byte_of[c] for c in token) for token, i in model["model"]["vocab"].items() if i not in special}
         self.size = 1 + max(*self.tokens, *special)
-        self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks={t: i for i, t in self.tokens.items()}, special_tokens={}).encode_ordinary
+        ranks = {token: i for i, token in self.tokens.items()}
+        self._encode, self._encode_piece = (tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+                                            for name, split in (("words", SPLIT), ("piece", r"[\s\S]+")))
         self._marks = {mark: self._ids(mark) for mark in ",."}
         self._added = {} if plain else {token["content"]: array("I", [token["id"]]).tobytes() for token in model["added_tokens"]}
         self._names = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")")
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._encode(text)).tobytes()
+        ids, start = array("I"), 0
+        for blank in LONG_BLANK.finditer(text) if len(text) >= 1000 else ():  # the splitting pattern would overflow its stack on these
+            end = blank.end() - (blank.end() < len(text))
+            ids.extend(self._encode(text[start : blank.start()]))
+            ids.extend(self._encode_piece(text[blank.start() : end]))
+            start = end
+        ids.extend(self._encode(text[start:]))
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from epiforge.llm import exact_dedup, fit_packing, mixing, neighbours, sharding, simhash, token_scan, toxicity, url_filter, window_packing
 from epiforge.llm.components import connected_components
@@ -122,6 +123,13 @@ def test_split_of_many_small_texts_is_near_equal(spark):
     assert len(sizes) == 7 and sizes.max() - sizes.min() <= 0.02 * sizes.mean()
 
 
+def test_equal_texts_share_a_shard_unless_they_fill_it(spark):
+    many = spark.range(6000).selectExpr("id AS doc_id", "IF(id < 1500, 'hot copy', concat('text ', id % 1200)) AS text")
+    found = sharding.shard_by_size(many, shards=9, range_bytes=5000).withColumn("copy", F.col("text_crc32")).groupBy("copy").agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("rows"))
+    split = found.where("shards > 1").collect()
+    assert [row["rows"] for row in split] == [1500]
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 20])
 def test_small_tables_fill_some_of_many_shards(spark, count):
     last = next(text for text in map(str, range(10_000)) if xxhash.xxh64_intdigest(text, 42) >> 59 == 0b01111)  # near the end of the order
@@ -139,6 +147,34 @@ def _encoded(text: str, plain: bool = False) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def blanks(spark):
+    """Texts with blanks so long that a splitting pattern can't hold them."""
+    mixed = "".join(np.random.default_rng(7).choice(list(" \n\t\u3000\u2003"), 2_000_000))
+    rows = list(enumerate([" " * 2_000_000, "a\n" + "\n" * 2_000_000 + "b  c", f"one{mixed}two{mixed}", "x " + " " * 5000 + "!" + "\t" * 5000 + "<|endoftext|>" + " " * 1500]))
+    return rows, spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_long_blanks_are_encoded_like_any_text(blanks):
+    rows, docs = blanks
+    vocabulary = read_vocabulary(tokenizer_path())
+    for _, text in rows:
+        for plain in (False, True):
+            assert np.frombuffer(Encoder(vocabulary, plain).encode(text), "<u4").tolist() == _encoded(text, plain)
+
+
+def test_long_blanks_are_packed(blanks):
+    rows, docs = blanks
+    windows = window_packing.pack_in_order(docs, tokenizer_path()).groupBy("doc_id").sum("length").collect()
+    assert dict(map(tuple, windows)) == {i: len(_encoded(text)) + 1 for i, text in rows}
+    lengths = Counter()
+    for ids, ends in fit_packing.pack_best_fit(docs, tokenizer_path()).select("doc_ids", "segment_ends").collect():
+        lengths.update(dict.fromkeys(ids, 0))
+        for i, start, end in zip(ids, ends, ends[1:]):
+            lengths[i] += end - start
+    assert lengths == {i: len(_encoded(text, plain=True)) + 1 for i, text in rows}
+
+
 def test_windows_hold_every_id_once(docs, rows):
     pieces = window_packing.pack_in_order(docs, tokenizer_path(), size=64, block_tokens=500).toPandas()
     texts = Counter((i, *_encoded(t), 0) for i, t in rows if i not in (6, None))
