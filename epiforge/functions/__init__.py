@@ -7,7 +7,6 @@ from epiforge.functions.numbers import billions_to_dollars, parse_count, parse_m
 from epiforge.functions.text import (
     is_csv_member,
     is_empty,
-    last_path_segment,
     normalize_name,
     strip_unicode,
     title_case,
@@ -19,7 +18,6 @@ __all__ = [
     "first_element",
     "is_csv_member",
     "is_empty",
-    "last_path_segment",
     "normalize_name",
     "pair_element",
     "parse_count",

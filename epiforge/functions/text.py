@@ -41,11 +41,6 @@ def title_case(c) -> Column:
     return F.when(_col(c).isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
 
 
-def last_path_segment(c) -> Column:
-    """Last ``/``-separated segment of a URL or path (the dataset name)."""
-    return F.substring_index(_col(c), "/", -1)
-
-
 def is_csv_member(c) -> Column:
     """True for archive members whose name ends in ``.csv`` (case-sensitive)."""
     return _col(c).endswith(".csv")

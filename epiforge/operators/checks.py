@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key")
 
 
@@ -30,13 +32,20 @@ def missing_required_key(body: Column, required: Sequence[str]) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True for a body that is one JSON object and nothing else.
+    """True for a body that is one JSON object and nothing else; a key may be repeated.
 
-    Inside brackets, text after the object breaks the parse or makes a second element.
+    Inside brackets, and as the member of an object, text after the object breaks the parse or makes a second element.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
-    return F.coalesce(single & F.json_object_keys(body).isNotNull(), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "map<string,map<string,string>>", STRICT_JSON)
+    return F.coalesce((F.size(listed) == 1) & (F.size(member) == 1), F.lit(False))
+
+
+def last_keys_win(body: Column) -> Column:
+    """A JSON object body in which each repeated key keeps its last value; every other text as it is."""
+    entries = F.map_entries(F.from_json(body, "map<string,variant>", STRICT_JSON))
+    last = F.filter(entries, lambda entry, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later.key == entry.key))
+    return F.when(F.try_parse_json(body).isNull() & is_json_object(body), F.coalesce(F.to_json(F.map_from_entries(last)), body)).otherwise(body)
 
 
 def check_not_null(df: DataFrame, table: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -51,7 +60,7 @@ def check_not_null(df: DataFrame, table: str, key: Sequence[str], columns: Seque
 
 def check_unique(df: DataFrame, table: str, key: Sequence[str], columns: Sequence[str],
                  label: str | None = None) -> DataFrame:
-    """One violation per row whose ``columns`` value occurs more than once (NULLs ignored).
+    """One violation per row key whose ``columns`` value occurs more than once (NULLs ignored).
 
     Counts per value with a partial aggregate, then reports only the rows of
     repeated values (a semi join), never pairs of rows.
@@ -64,7 +73,7 @@ def check_unique(df: DataFrame, table: str, key: Sequence[str], columns: Sequenc
     return dupes.select(
         F.lit(table).alias("table_name"), F.lit("unique").alias("rule"),
         F.lit(label or ",".join(columns)).alias("column_name"), row_key(key).alias("row_key"),
-    )
+    ).distinct()
 
 
 def check_foreign_key(df: DataFrame, table: str, key: Sequence[str], column: str,

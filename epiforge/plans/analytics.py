@@ -16,9 +16,12 @@ from epiforge.operators.timeseries import (
     top_n_per_group,
     trailing_days_mean,
 )
+from epiforge.functions import parse_count
+from epiforge.operators.rollup import sum_measures
 from epiforge.plans.context import Inputs
+from epiforge.plans.feeds import place_country_ids
 from epiforge.plans.warehouse import facts_frame
-from epiforge.session import bounded_broadcast
+from epiforge.session import bounded_broadcast, materialize
 
 SERIES = ("id_disease", "id_country")
 
@@ -296,6 +299,56 @@ def forecast_weekly_cases(spark: SparkSession, data_dir: str, half_life: float =
     )
 
 
+def outbreak_totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals per continent and worldwide on every reporting date, each country counting with its latest report.
+
+    A report counts as a change against the country's report before it, so a running sum of the changes on each date
+    holds every country's latest report, also that of countries silent on that date. Output: one row per disease, area (a
+    continent or ``world``) and date from the area's first report on, with the countries counted and those that report on the date.
+    """
+    inputs = Inputs(spark, data_dir)
+    continent = F.broadcast(inputs.dims["continent"].select("id_continent", F.col("name").alias("area")))
+    facts = facts_frame(inputs).select(*SERIES, "_date", "confirmed", "deaths")
+    facts = facts.join(_country(inputs, "id_continent"), "id_country").join(continent, "id_continent")
+    before = Window.partitionBy(*SERIES).orderBy("_date")
+    zero = F.lit(0).cast("decimal(20,0)")
+    first = F.lag("_date").over(before).isNull()
+    changes = [first.cast("long").alias("countries")]
+    for m in ("confirmed", "deaths"):
+        known, was_known = F.col(m).isNotNull().cast("long"), F.coalesce(F.lag(F.col(m).isNotNull().cast("long")).over(before), F.lit(0))
+        changes += [(F.coalesce(m, zero) - F.coalesce(F.lag(m).over(before), zero)).alias(m), (known - was_known).alias(f"{m}_known")]
+    summed = ("countries", "confirmed", "confirmed_known", "deaths", "deaths_known", "reporting")
+    changes = facts.select("id_disease", "area", "_date", *changes, F.lit(1).cast("long").alias("reporting"))
+    by_area = changes.groupBy("id_disease", "area", "_date").agg(*(F.sum(c).alias(c) for c in summed))
+    world = by_area.groupBy("id_disease", F.lit("world").alias("area"), "_date").agg(*(F.sum(c).alias(c) for c in summed))
+    by_area = by_area.unionByName(world)
+
+    # Continents have a row on every date of their disease, also when none of their countries reports.
+    every_date = by_area.where("area = 'world'").select("id_disease", "_date").join(by_area.select("id_disease", "area").distinct(), "id_disease")
+    so_far = Window.partitionBy("id_disease", "area").orderBy("_date").rowsBetween(Window.unboundedPreceding, 0)
+    running = every_date.join(by_area, ["id_disease", "area", "_date"], "left").select(
+        "id_disease", "area", "_date", F.coalesce("reporting", F.lit(0)).alias("reporting"), *(F.sum(c).over(so_far).alias(c) for c in summed[:-1]))
+    return running.where("countries > 0").select(
+        "id_disease", "area", "_date", *(F.when(F.col(f"{m}_known") > 0, F.col(m)).cast("decimal(30,0)").alias(m) for m in ("confirmed", "deaths")), "countries", "reporting")
+
+
+def testing_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests, share of positive tests and tests per million inhabitants, per snapshot and country.
+
+    Rows without a country, a number of cases or a number of tests are left out; spellings of a country are summed, snapshots never.
+    """
+    inputs = Inputs(spark, data_dir)
+    rows = inputs.table("covid_summary").select("source_file", F.col("country").alias("place"), parse_count("total_confirmed").alias("confirmed"), parse_count("total_tests").alias("tests"))
+    per_place = materialize(sum_measures(rows.where("confirmed IS NOT NULL AND tests IS NOT NULL"), ["source_file", "place"], ["confirmed", "tests"]))
+    ids = bounded_broadcast(place_country_ids(inputs, per_place.select("place")), per_place.count())
+    totals = sum_measures(per_place.join(ids, "place"), ["source_file", "id_country"], ["confirmed", "tests"]).join(_country(inputs, "population"), "id_country")
+    confirmed, tests = F.col("confirmed").cast("double"), F.col("tests").cast("double")
+    return totals.select(
+        "source_file", "id_country", F.col("confirmed").cast("decimal(30,0)"), F.col("tests").cast("decimal(30,0)"),
+        F.when(tests != 0, confirmed / tests).alias("positivity"), F.try_divide(tests * 1_000_000, F.col("population").cast("double")).alias("tests_per_million"),
+    )
+
+
 def outcomes_by_wealth(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:
     """Case load and fatality per disease in equal groups of countries, from the poorest (1) to the richest."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the reporting jobs, over the landed input tables."""
 
-from epiforge.plans.sql_fragments import STATEMENT_CTES
+from epiforge.plans.sql_fragments import DIMENSION_CTES, STATEMENT_CTES, count, resolve_cte
 
 _DAILY = f"""{STATEMENT_CTES},
 daily AS (
@@ -98,3 +98,29 @@ SELECT id_disease, id_country, CAST(prev + 1 AS DATE) AS gap_start, CAST(_date -
 FROM (SELECT id_disease, id_country, _date, lag(_date) OVER (PARTITION BY id_disease, id_country ORDER BY _date) AS prev
       FROM facts) t
 WHERE _date - prev > 1"""
+
+OUTBREAK_TOTALS_OVER_TIME_SQL = f"""WITH {STATEMENT_CTES},
+placed AS (
+  SELECT f.*, a.area FROM facts f JOIN country c ON c.id_country = f.id_country JOIN continent n ON n.id_continent = c.id_continent
+  CROSS JOIN LATERAL (SELECT unnest([n.name, 'world']) AS area) a
+),
+dates AS (SELECT DISTINCT id_disease, _date FROM facts),
+counted AS (
+  SELECT d.id_disease, p.area, d._date, p.id_country, arg_max(p._date, p._date) AS last_date,
+         arg_max({{'v': p.confirmed}}, p._date).v AS confirmed, arg_max({{'v': p.deaths}}, p._date).v AS deaths
+  FROM dates d JOIN placed p ON p.id_disease = d.id_disease AND p._date <= d._date
+  GROUP BY d.id_disease, p.area, d._date, p.id_country
+)
+SELECT id_disease, area, _date, CAST(sum(confirmed) AS DECIMAL(30,0)) AS confirmed, CAST(sum(deaths) AS DECIMAL(30,0)) AS deaths,
+       count(*) AS countries, count(*) FILTER (last_date = _date) AS reporting
+FROM counted GROUP BY ALL"""
+
+TESTING_BY_COUNTRY_SQL = f"""WITH {DIMENSION_CTES},
+{resolve_cte('SELECT country AS place FROM covid_summary')},
+rows AS (SELECT source_file, country AS place, {count('total_confirmed')} AS confirmed, {count('total_tests')} AS tests FROM covid_summary)
+SELECT r.source_file, CAST(c.id_country AS INTEGER) AS id_country, CAST(sum(r.confirmed) AS DECIMAL(30,0)) AS confirmed, CAST(sum(r.tests) AS DECIMAL(30,0)) AS tests,
+       CASE WHEN sum(r.tests) <> 0 THEN CAST(sum(r.confirmed) AS DOUBLE) / CAST(sum(r.tests) AS DOUBLE) END AS positivity,
+       CAST(sum(r.tests) AS DOUBLE) * 1000000 / max(c.population) AS tests_per_million
+FROM rows r JOIN codes ON codes.place = r.place JOIN country_ids i ON i.iso_code = codes.iso_code JOIN country c ON c.id_country = i.id_country
+WHERE r.confirmed IS NOT NULL AND r.tests IS NOT NULL
+GROUP BY r.source_file, c.id_country"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiforge.functions import parse_iso_date, parse_money, to_json_record
-from epiforge.operators.checks import is_json_object, missing_required_key
+from epiforge.operators.checks import is_json_object, last_keys_win, missing_required_key
 from epiforge.operators.ids import assign_ids
 from epiforge.plans.context import Inputs
 from epiforge.plans.warehouse import STATEMENT_COLUMNS
@@ -71,7 +71,7 @@ def parse_requests(log: DataFrame) -> DataFrame:
     routed = path.rlike(_PATH)
     has_rest = path.rlike(r"^/(api|swagger)/[^/?]+/")
     return log.select(
-        "seq", "requested_at", "method", "path", "body",
+        "seq", "requested_at", "method", "path", last_keys_win(F.col("body")).alias("body"),
         F.when(routed, F.regexp_extract(path, _PATH, 2)).alias("resource"),
         F.when(routed & has_rest, F.regexp_extract(path, _PATH, 4)).alias("rest"),
         F.when(routed & path.contains("?"), F.regexp_extract(path, _PATH, 6)).alias("query"),

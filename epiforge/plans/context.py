@@ -36,9 +36,12 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A landed table (the lazy DataFrame is created once per name)."""
         if name not in self._tables:
-            self._tables[name] = read_input(self.spark, self.data_dir, name)
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def _read(self, name: str) -> DataFrame:
+        return read_input(self.spark, self.data_dir, name)
+
     @cached_property
     def bounds(self) -> dict[str, int]:
         return count_rows(self.spark, self.data_dir, SEED_TABLES)

@@ -21,8 +21,8 @@ from epiforge.functions import (
 )
 from epiforge.operators.ids import assign_ids
 from epiforge.schemas import WAREHOUSE_SCHEMAS
-from epiforge.session import bounded_broadcast
-from epiforge.sources.files import inline_table, read_input
+from epiforge.session import bounded_broadcast, warehouse_root
+from epiforge.sources.files import count_rows, inline_table, read_input
 from epiforge.sources.store import TableStore
 
 # The seven continents with their ids, in the order the warehouse numbers them.
@@ -377,6 +377,21 @@ def unmatched_dimension_keys_job(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def insert_ignore_continents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continent table after adding the continents that the country payload names first, in payload order.
+
+    Names that the table holds, from the start or from an earlier record, are skipped without an error, as are empty
+    names and those over 50 characters. New ids follow the highest one without gaps.
+    """
+    base = build_continent(spark)
+    payload = read_input(spark, data_dir, "country_payload")
+    named = payload.select("pos", normalize_name(first_element("continents")).alias("name")).where("length(name) BETWEEN 1 AND 50")
+    new = named.groupBy("name").agg(F.min("pos").alias("pos")).join(F.broadcast(base), "name", "left_anti")
+    numbered = assign_ids(new, ["pos"], "id_continent", start=len(CONTINENTS) + 1, id_type="int", bound=count_rows(spark, data_dir, ["country_payload"])["country_payload"])
+    store = TableStore(spark, f"{warehouse_root(spark)}/changes/insert_ignore_continents")
+    return store.replace("continent", base.unionByName(numbered.select("id_continent", "name")))
+
+
 def list_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country with GDP as a plain number, as the country list returns it."""
     from epiforge.functions import parse_money

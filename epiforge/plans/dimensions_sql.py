@@ -42,3 +42,12 @@ UNION ALL
 SELECT 'climate' AS kind, value, CAST(count(DISTINCT name) AS BIGINT) AS records
 FROM elements WHERE value IS NOT NULL AND value NOT IN (SELECT lower(name) FROM climat_type)
 GROUP BY value"""
+
+INSERT_IGNORE_CONTINENTS_SQL = f"""WITH {DIMENSION_CTES},
+new_names AS (
+  SELECT {norm('continents[1]')} AS name, min(pos) AS pos FROM country_payload
+  WHERE length({norm('continents[1]')}) BETWEEN 1 AND 50 GROUP BY 1
+)
+SELECT CAST(id_continent AS INTEGER) AS id_continent, name FROM continent
+UNION ALL
+SELECT CAST(7 + row_number() OVER (ORDER BY pos) AS INTEGER), name FROM new_names WHERE name NOT IN (SELECT name FROM continent)"""

@@ -18,6 +18,7 @@ spellings of one day, never across days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from epiforge.functions import as_of_literal, is_csv_member, parse_count, parse_date_or_default, parse_iso_date
 from epiforge.operators.resolve import attach_country_id, resolve_places
-from epiforge.operators.rollup import all_present, sum_measures
+from epiforge.operators.rollup import all_present, sum_measures, to_counts
 from epiforge.plans.context import Inputs
 from epiforge.session import bounded_broadcast, materialize
 from epiforge.sources.files import read_input
 
 ALL_MEASURES = ("confirmed", "deaths", "recovered", "active", "total_tests")
+FEED_MEASURES = ALL_MEASURES[:4]  # no daily feed reports tests
 
 
 @dataclass(frozen=True)
@@ -78,12 +80,13 @@ def member_filter(spec: FeedSpec) -> Column:
     return is_csv_member(spec.member_col)
 
 
-def parse_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Raw feed rows (members already filtered) -> _date, place, parsed measures."""
+def parse_feed(raw: DataFrame, spec: FeedSpec, *more: Column) -> DataFrame:
+    """Raw feed rows (members already filtered) -> _date, place, parsed measures and any further columns."""
     return raw.select(
         parse_iso_date(spec.date_col).alias("_date"),
         F.col(spec.place_col).alias("place"),
         *[parse_count(src).alias(m) for m, src in spec.measures],
+        *more,
     )
 
 
@@ -111,6 +114,23 @@ def raw_places(inputs: Inputs, feeds) -> DataFrame:
     return out.distinct()
 
 
+def accepted_rows(inputs: Inputs, feeds: Sequence[FeedSpec]) -> DataFrame:
+    """The raw rows with a date and all measures of their feed: feed, source (archive member or table), _date, place, measures."""
+    parts = []
+    for spec in feeds:
+        raw = inputs.table(spec.table).filter(member_filter(spec))
+        source = F.col(spec.member_col) if spec.member_col else F.lit(spec.table)
+        parsed = parse_feed(raw, spec, source.alias("source")).filter(all_present(["_date", *spec.measure_names]))
+        parts.append(parsed.select(
+            F.lit(spec.feed).alias("feed"), "source", "_date", "place",
+            *[(F.col(m) if m in spec.measure_names else F.lit(None).cast("bigint")).alias(m) for m in FEED_MEASURES],
+        ))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked
+
+
 def roll_up_feeds(inputs: Inputs, feeds: tuple[FeedSpec, ...]) -> DataFrame:
     """Several feeds rolled up in one plan: one staged pre-aggregate, one resolution.
 
@@ -121,19 +141,8 @@ def roll_up_feeds(inputs: Inputs, feeds: tuple[FeedSpec, ...]) -> DataFrame:
     (feed, date, country) with the feed's disease id. Output columns: _date,
     id_country, id_disease, the four measures, feed.
     """
-    measures = ("confirmed", "deaths", "recovered", "active")
-    parts = []
-    for spec in feeds:
-        raw = inputs.table(spec.table).filter(member_filter(spec))
-        parsed = parse_feed(raw, spec).filter(all_present(["_date", *spec.measure_names]))
-        parts.append(parsed.select(
-            F.lit(spec.feed).alias("feed"), "_date", "place",
-            *[(F.col(m) if m in spec.measure_names else F.lit(None).cast("bigint")).alias(m) for m in measures],
-        ))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    per_place = materialize(sum_measures(stacked, ["feed", "_date", "place"], measures))
+    measures = FEED_MEASURES
+    per_place = materialize(sum_measures(accepted_rows(inputs, feeds), ["feed", "_date", "place"], measures))
     ids = bounded_broadcast(place_country_ids(inputs, per_place.select("place")), per_place.count())
     per_country = sum_measures(per_place.join(ids, "place", "inner"), ["feed", "_date", "id_country"], measures)
     disease = inputs.dims["disease"]
@@ -145,7 +154,7 @@ def roll_up_feeds(inputs: Inputs, feeds: tuple[FeedSpec, ...]) -> DataFrame:
         disease_id = F.when(cond, checked) if disease_id is None else disease_id.when(cond, checked)
     return per_country.select(
         "_date", F.col("id_country").cast("int"), disease_id.cast("int").alias("id_disease"),
-        *[F.col(m).cast("bigint") for m in measures], "feed",
+        *to_counts(measures), "feed",
     )
 
 

@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark writes it, such as ``file:/a b`` or ``s3a://bucket/key``, as the address that Arrow expects."""
+    return quote(re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "file:///", path)), safe=":/@")
+
+
 def _open(path: str):
     """A file of any store that Arrow knows, opened inside a task."""
-    store, place = fs.FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", path), safe=":/@"))
+    store, place = fs.FileSystem.from_uri(arrow_uri(path))
     return store.open_input_file(place)
 
 
@@ -75,6 +81,38 @@ def read_feed_files(spark: SparkSession, path: str | list[str], columns: Sequenc
     return found.repartition(max(1, found.count())).mapInArrow(rows, schema)
 
 
+def write_csv_archive(rows: DataFrame, path: str, member_col: str) -> None:
+    """Write ``rows`` as one ZIP archive, with a CSV file for each value of ``member_col`` that holds the other columns.
+
+    An archive has a single writer, so one task writes it, as a stream that holds a few rows at a time; split large
+    exports into several archives. NULL becomes an empty cell. A missing value of ``member_col`` is an error.
+    """
+    columns = [name for name in rows.columns if name != member_col]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, place = fs.FileSystem.from_uri(arrow_uri(path))
+        store.create_dir(place.rsplit("/", 1)[0])
+        member, stream = None, None
+        with store.open_output_stream(place) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            for batch in batches:
+                names = batch.column(0)
+                for name in names.unique().to_pylist():  # rows come sorted by member
+                    part = batch.filter(pc.equal(names, name)).select(columns)
+                    if name != member:
+                        if stream:
+                            stream.close()
+                        member, stream = name, archive.open(name, "w", force_zip64=True)
+                        csv.write_csv(part.slice(0, 0), stream)
+                    csv.write_csv(part, stream, csv.WriteOptions(include_header=False))
+            if stream:
+                stream.close()
+        yield pa.record_batch([pa.array([path])], ["path"])
+
+    name = F.coalesce(member_col, F.raise_error(F.lit(f"no archive member named in {member_col}")))
+    ordered = rows.select(name.alias("_member"), *columns).repartition(1).sortWithinPartitions("_member")
+    ordered.mapInArrow(write, "path string").collect()
+
+
 def read_keyed_json(spark: SparkSession, path, value_schema: T.StructType, key_name: str = "name") -> DataFrame:
     """A ``{key: record}`` document as one row per key (keys are data).
 

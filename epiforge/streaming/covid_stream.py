@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiforge.operators.resolve import attach_country_id, disease_id_column, resolve_places
-from epiforge.operators.rollup import all_present, sum_measures
+from epiforge.operators.rollup import all_present, sum_measures, to_counts
 from epiforge.plans.context import Inputs
 from epiforge.plans.feeds import COVID, member_filter, parse_feed
 from epiforge.schemas import INPUT_SCHEMAS
@@ -68,7 +68,7 @@ def covid_roll_up_from_totals(totals: DataFrame, inputs: Inputs) -> DataFrame:
     per_country = sum_measures(totals.join(ids, "place", "inner"), ["_date", "id_country"], measures)
     tagged = disease_id_column(per_country, inputs.dims["disease"], COVID.disease, inputs.bounds["disease_catalog"])
     return tagged.select("_date", F.col("id_country").cast("int"), "id_disease",
-                         *[F.col(m).cast("bigint") for m in measures])
+                         *to_counts(measures))
 
 
 def run_covid_stream(spark: SparkSession, source: str, data_dir: str, home: str | None = None,
@@ -82,8 +82,7 @@ def run_covid_stream(spark: SparkSession, source: str, data_dir: str, home: str
     store = TableStore(spark, f"{home}/tables")
     inputs = Inputs(spark, data_dir)
     if not store.exists(PLACE_TOTALS):
-        totals = spark.createDataFrame([], "_date date, place string, confirmed bigint, deaths bigint, "
-                                           "recovered bigint, active bigint")
+        totals = spark.createDataFrame([], "_date date, place string, " + ", ".join(f"{m} bigint" for m in COVID.measure_names))
     else:
         totals = store.read(PLACE_TOTALS)
     return covid_roll_up_from_totals(totals, inputs)

@@ -45,6 +45,22 @@ CASES = {
     "weekly_totals_by_continent": (analytics.weekly_totals_by_continent, analytics_sql.WEEKLY_TOTALS_BY_CONTINENT_SQL),
     "top_countries_by_day": (analytics.top_countries_by_day, analytics_sql.TOP_COUNTRIES_BY_DAY_SQL),
     "reporting_gaps": (analytics.reporting_gaps, analytics_sql.REPORTING_GAPS_SQL),
+    "outbreak_totals_over_time": (analytics.outbreak_totals_over_time, analytics_sql.OUTBREAK_TOTALS_OVER_TIME_SQL),
+    "testing_by_country": (analytics.testing_by_country, analytics_sql.TESTING_BY_COUNTRY_SQL),
+    "trace_facts_to_sources": (warehouse.trace_facts_to_sources, warehouse_sql.TRACE_FACTS_TO_SOURCES_SQL),
+    "insert_ignore_continents": (dimensions.insert_ignore_continents, dimensions_sql.INSERT_IGNORE_CONTINENTS_SQL),
+    "totals_by_region_and_day": (analytics.totals_by_region_and_day, analytics_sql.TOTALS_BY_REGION_AND_DAY_SQL),
+    "totals_by_climate_type": (analytics.totals_by_climate_type, analytics_sql.TOTALS_BY_CLIMATE_TYPE_SQL),
+    "case_fatality_by_country": (analytics.case_fatality_by_country, analytics_sql.CASE_FATALITY_BY_COUNTRY_SQL),
+    "cases_per_million": (analytics.cases_per_million, analytics_sql.CASES_PER_MILLION_SQL),
+    "peak_day_by_country": (analytics.peak_day_by_country, analytics_sql.PEAK_DAY_BY_COUNTRY_SQL),
+    "cumulative_decrease_report": (analytics.cumulative_decrease_report, analytics_sql.CUMULATIVE_DECREASE_REPORT_SQL),
+    "list_countries": (dimensions.list_countries_job, dimensions_sql.LIST_COUNTRIES_SQL),
+    "landed_member_inventory": (monitoring.landed_member_inventory, monitoring_sql.LANDED_MEMBER_INVENTORY_SQL),
+    "load_dimensions": (warehouse.load_dimensions, warehouse_sql.LOAD_DIMENSIONS_SQL),
+    "refresh_warehouse": (warehouse.refresh_warehouse, warehouse_sql.REFRESH_WAREHOUSE_SQL),
+    "truncate_cascade": (warehouse.truncate_cascade, warehouse_sql.TRUNCATE_CASCADE_REGION_SQL),
+    "preview_statements": (warehouse.preview_statements, warehouse_sql.PREVIEW_STATEMENTS_SQL),
     "unresolved_places": (monitoring.unresolved_places, monitoring_sql.UNRESOLVED_PLACES_SQL),
     "feed_rejects_report": (monitoring.feed_rejects_report, monitoring_sql.FEED_REJECTS_REPORT_SQL),
     "duplicate_feed_rows": (monitoring.duplicate_feed_rows, monitoring_sql.DUPLICATE_FEED_ROWS_SQL),

@@ -29,7 +29,7 @@ def test_a_broken_warehouse_violates_every_rule(spark):
         ("continent", "unique", "name", "1"), ("continent", "unique", "name", "2"),
         ("country", "bounds", "iso_code", "1"), ("country", "foreign_key", "id_continent", "1"),
         ("country_climat_type", "foreign_key", "id_climat_type", "2,1"),
-        ("country_climat_type", "unique", "id_climat_type,id_country", "1,1"), ("country_climat_type", "unique", "id_climat_type,id_country", "1,1"),
+        ("country_climat_type", "unique", "id_climat_type,id_country", "1,1"),
         ("disease", "not_null", "name", "1"), ("region", "bounds", "name", "1"),
         ("statement", "foreign_key", "id_country", "1"), ("statement", "not_null", "confirmed", "1"),
     ]
