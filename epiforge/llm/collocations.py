@@ -53,7 +53,18 @@ def _block(lang: str, words: np.ndarray, vocabulary: pa.Array, groups: np.ndarra
 
 def _parts(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The texts' bytes, a break after each text, in parts of about ``size`` that hold whole pieces."""
-    data = np.frombuffer(b"\n".join([text.as_buffer() for text in texts] + [b""]), np.uint8)
+    held, length = [], 0
+    for text in texts:
+        held.append(text.as_buffer())
+        length += held[-1].size + 1
+        if length >= size:
+            yield from _cut(held, size)
+            held, length = [], 0
+    yield from _cut(held, size)
+
+
+def _cut(texts: list[pa.Buffer], size: int) -> Iterator[np.ndarray]:
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     breaks = np.flatnonzero(KINDS[data] == BREAK)
     start = 0
     while start < len(data):
