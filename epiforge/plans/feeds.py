@@ -114,15 +114,18 @@ def raw_places(inputs: Inputs, feeds) -> DataFrame:
     return out.distinct()
 
 
-def accepted_rows(inputs: Inputs, feeds: Sequence[FeedSpec]) -> DataFrame:
-    """The raw rows with a date and all measures of their feed: feed, source (archive member or table), _date, place, measures."""
+def accepted_rows(inputs: Inputs, feeds: Sequence[FeedSpec], **more: Column) -> DataFrame:
+    """The raw rows with a date and all measures of their feed: feed, source (archive member or table), _date, place, measures.
+
+    ``more`` names further columns to take from the raw rows.
+    """
     parts = []
     for spec in feeds:
         raw = inputs.table(spec.table).filter(member_filter(spec))
         source = F.col(spec.member_col) if spec.member_col else F.lit(spec.table)
-        parsed = parse_feed(raw, spec, source.alias("source")).filter(all_present(["_date", *spec.measure_names]))
+        parsed = parse_feed(raw, spec, source.alias("source"), *(c.alias(name) for name, c in more.items())).filter(all_present(["_date", *spec.measure_names]))
         parts.append(parsed.select(
-            F.lit(spec.feed).alias("feed"), "source", "_date", "place",
+            F.lit(spec.feed).alias("feed"), "source", *more, "_date", "place",
             *[(F.col(m) if m in spec.measure_names else F.lit(None).cast("bigint")).alias(m) for m in FEED_MEASURES],
         ))
     stacked = parts[0]
@@ -141,8 +144,12 @@ def roll_up_feeds(inputs: Inputs, feeds: tuple[FeedSpec, ...]) -> DataFrame:
     (feed, date, country) with the feed's disease id. Output columns: _date,
     id_country, id_disease, the four measures, feed.
     """
+    return country_totals(inputs, feeds, materialize(sum_measures(accepted_rows(inputs, feeds), ["feed", "_date", "place"], FEED_MEASURES)))
+
+
+def country_totals(inputs: Inputs, feeds: Sequence[FeedSpec], per_place: DataFrame) -> DataFrame:
+    """Written sums per feed, date and place text (any number of rows each) to one row per feed, date and country."""
     measures = FEED_MEASURES
-    per_place = materialize(sum_measures(accepted_rows(inputs, feeds), ["feed", "_date", "place"], measures))
     ids = bounded_broadcast(place_country_ids(inputs, per_place.select("place")), per_place.count())
     per_country = sum_measures(per_place.join(ids, "place", "inner"), ["feed", "_date", "id_country"], measures)
     disease = inputs.dims["disease"]

@@ -19,7 +19,8 @@ from epiforge.operators.ids import assign_ids
 from epiforge.plans.context import SEED_TABLES, Inputs
 from epiforge.plans.dimensions import require_countries
 from epiforge.operators.rollup import sum_measures
-from epiforge.plans.feeds import ALL_MEASURES, FEEDS, FeedSpec, accepted_rows, clean_feed, place_country_ids, roll_up_feeds
+from epiforge.plans.feeds import ALL_MEASURES, FEEDS, FeedSpec, accepted_rows, clean_feed, country_totals, place_country_ids
+from epiforge.plans.landed_totals import landed_place_totals
 from epiforge.session import bounded_broadcast, materialize, new_run_id
 from epiforge.sources.files import files_state
 from epiforge.sources.store import TableStore
@@ -86,7 +87,7 @@ def statements_frame(inputs: Inputs) -> DataFrame:
     name = f"facts-{__version__}-{files_state(inputs.spark, inputs.data_dir, FACT_INPUTS)}"
     if store.exists(name):
         return store.read(name)
-    return store.replace(name, number_facts(conform_facts(roll_up_feeds(inputs, FEEDS))))
+    return store.replace(name, number_facts(conform_facts(country_totals(inputs, FEEDS, landed_place_totals(inputs)))))
 
 
 # --------------------------------------------------------------------------- loads

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from epiforge.plans import analytics, dimensions, warehouse
 from epiforge.plans.context import Inputs
 from epiforge.plans.feeds import FEEDS
+from epiforge.plans.landed_totals import landed_place_totals
 from epiforge.plans.monitoring import _reasons, resolved_places
 from epiforge.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from epiforge.sources import TableStore
@@ -59,6 +62,26 @@ def test_facts_are_built_once_until_a_file_changes(spark, tmp_path):
     assert warehouse.statements_frame(Inputs(spark, folder)).count() == first.count() + 1
 
 
+def test_a_late_file_adds_its_part_without_reading_the_others(spark, tmp_path):
+    folder = write_inputs(spark, str(tmp_path))
+    totals = landed_place_totals(Inputs(spark, folder))
+    late = [("late rows", "aland", None, None, day, "90", "9", "9", "72", None, "covid-feed/late.csv") for day in ("2020-01-22", "2020-03-01")]
+    spark.createDataFrame(late, INPUT_SCHEMAS["covid_daily"]).coalesce(1).write.mode("append").parquet(f"{folder}/covid_daily.parquet")
+    before = set(totals.inputFiles())
+    after = landed_place_totals(Inputs(spark, folder))
+    new_sums = [file for file in after.inputFiles() if "/sums/" in file and file not in before]
+    assert spark.read.parquet(*new_sums).count() == 2
+    again = landed_place_totals(Inputs(spark, folder))
+    assert set(again.inputFiles()) == set(after.inputFiles())
+    whole = sorted(map(str, warehouse.load_statements(spark, folder).collect()))
+    assert sorted(map(str, warehouse.statements_frame(Inputs(spark, folder)).collect())) == whole
+
+    # A removed file no longer counts; the folder is the test's own.
+    (late_file,) = [path for path in glob.glob(f"{folder}/covid_daily.parquet/part-*.parquet") if spark.read.parquet(path).count() == 2]
+    os.remove(late_file)
+    assert landed_place_totals(Inputs(spark, folder)).count() == totals.count()
+
+
 def test_rejected_rows_are_found_without_moving_the_feed(spark, tmp_path):
     inputs = Inputs(spark, write_inputs(spark, str(tmp_path)))
     reasons = _reasons(inputs, FEEDS[0], resolved_places(inputs))
