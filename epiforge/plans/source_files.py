@@ -11,12 +11,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiforge.plans.api_log import changed_tables
 from epiforge.plans.context import SEED_TABLES, Inputs
 from epiforge.plans.dimensions import ATTRIBUTE_DOC_SCHEMA, CLIMATE_DOC_SCHEMA, COUNTRY_DOC_SCHEMA, DISEASE_DOC_SCHEMA, GDP_DOC_SCHEMA
+from epiforge.plans.feeds import COVID, clean_feed
 from epiforge.plans.warehouse import refresh_warehouse_into
 from epiforge.schemas import INPUT_SCHEMAS
 from epiforge.session import materialize
-from epiforge.sources.files import read_feed_files, read_json_array, read_keyed_json
+from epiforge.sources.files import find_damaged_rows, read_feed_files, read_json_array, read_keyed_json
 from epiforge.sources.store import TableStore
 
 KEYED_DOCUMENTS = {"disease_catalog": DISEASE_DOC_SCHEMA, "country_attributes": ATTRIBUTE_DOC_SCHEMA}
@@ -44,6 +46,19 @@ class SourceFiles(Inputs):
         return {name: self.table(name).count() for name in SEED_TABLES}
 
 
+def load_damaged_files(spark: SparkSession, folder: str, inputs: Inputs) -> DataFrame:
+    """Load the daily COVID-19 feed from the CSV files in ``folder``, damaged rows apart; returns these with file and line.
+
+    A row with more or fewer cells than its file's header goes to the ``quarantine`` table; all others are rolled up
+    into the ``covid`` table, whatever stands beside them. ``inputs`` holds the place aliases and reference tables.
+    """
+    columns = [column.split()[0] for column in INPUT_SCHEMAS["covid_daily"].split(", ")]
+    inputs._tables["covid_daily"] = read_feed_files(spark, folder, [column for column in columns if column != "source_file"], skip_damaged=True)
+    store = changed_tables(spark, "load_damaged_files")
+    store.write("covid", clean_feed(inputs, COVID))
+    return store.replace("quarantine", find_damaged_rows(spark, folder))
+
+
 def refresh_from_files(spark: SparkSession, folder: str, aliases: DataFrame) -> DataFrame:
     """Rebuild all seven warehouse tables from the source files in ``folder``; returns the new fact table.
 

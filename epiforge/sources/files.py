@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv as text_csv
+import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
@@ -40,45 +43,83 @@ def _open(path: str):
     return store.open_input_file(place)
 
 
-def read_feed_files(spark: SparkSession, path: str | list[str], columns: Sequence[str], suffix: str = ".csv") -> DataFrame:
-    """Rows of CSV files and of the CSV members of ZIP archives: ``source_file`` and ``columns``, every cell as text.
+def _name_below(root: str | list[str], path: str) -> str:
+    """A file's path below the folder that was read, or its plain name."""
+    place, top = (re.sub("^[a-z0-9]+:/*", "/", text) for text in (path, root if isinstance(root, str) else "-"))
+    below = place.removeprefix(f"{top.rstrip('/')}/")
+    return below if below != place else place.rsplit("/", 1)[-1]
 
-    Each file is parsed by its own header, so files may order their columns differently. A column that a file lacks is
-    NULL, as are empty cells; quoted cells may hold line breaks; a row with more or fewer cells than its header is an error.
-    Of an archive, members whose names end in ``suffix`` are read (``.CSV`` is another suffix). Every file or
-    member is a task of its own, which reads it as a stream, so none has to fit in memory. Empty files give no rows.
-    """
-    schema = ", ".join(f"`{name}` string" for name in ("source_file", *columns))
 
+def _csv_parts(spark: SparkSession, path: str | list[str], suffix: str) -> DataFrame:
+    """``path, member, source_file`` of every CSV file and archive member, each for a task of its own."""
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column(0).to_pylist():
+            for place in batch.column(0).to_pylist():
                 names: list[str | None] = [None]
-                if path.endswith(".zip"):
-                    with _open(path) as file, zipfile.ZipFile(file) as archive:
+                if place.endswith(".zip"):
+                    with _open(place) as file, zipfile.ZipFile(file) as archive:
                         names = [info.filename for info in archive.infolist() if info.file_size and info.filename.endswith(suffix)]
-                yield pa.record_batch([pa.array([path] * len(names), pa.string()), pa.array(names, pa.string())], ["path", "member"])
+                columns = [place] * len(names), names, [name or _name_below(path, place) for name in names]
+                yield pa.record_batch([pa.array(column, pa.string()) for column in columns], ["path", "member", "source_file"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("path")
+    wanted = files.where(F.col("path").endswith(suffix) | F.col("path").endswith(".zip"))
+    found = wanted.mapInArrow(members, "path string, member string, source_file string")
+    return found.repartition(max(1, found.count()))
+
+
+def _open_part(opened: ExitStack, path: str, member: str | None):
+    stream = opened.enter_context(_open(path))
+    return opened.enter_context(opened.enter_context(zipfile.ZipFile(stream)).open(member)) if member else stream
+
+
+def read_feed_files(spark: SparkSession, path: str | list[str], columns: Sequence[str], suffix: str = ".csv", skip_damaged: bool = False) -> DataFrame:
+    """Rows of CSV files and of the CSV members of ZIP archives: ``source_file`` and ``columns``, every cell as text.
+
+    Each file is parsed by its own header, so files may order their columns differently. A column that a file lacks is
+    NULL, as are empty cells; quoted cells may hold line breaks. A row with more or fewer cells than its header is an error, or with
+    ``skip_damaged`` is left to :func:`find_damaged_rows`. Files and members whose names end in ``suffix`` are read (``.CSV`` is another suffix). Every file or
+    member is a task of its own, which reads it as a stream, so none has to fit in memory. Empty files give no rows.
+    """
+    schema = ", ".join(f"`{name}` string" for name in ("source_file", *columns))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = {
             "read_options": csv.ReadOptions(block_size=1 << 24),
-            "parse_options": csv.ParseOptions(newlines_in_values=True),
+            "parse_options": csv.ParseOptions(newlines_in_values=True, invalid_row_handler=(lambda row: "skip") if skip_damaged else None),
             "convert_options": csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string()), include_columns=list(columns),
                                                   include_missing_columns=True, strings_can_be_null=True, null_values=[""]),
         }
         for batch in batches:
-            for path, member in zip(*(column.to_pylist() for column in batch.columns)):
+            for place, member, source in zip(*(column.to_pylist() for column in batch.columns)):
                 with ExitStack() as opened:
-                    stream = opened.enter_context(_open(path))
-                    if member:
-                        stream = opened.enter_context(opened.enter_context(zipfile.ZipFile(stream)).open(member))
-                    for part in csv.open_csv(stream, **options):
-                        name = pa.array([member or path.rsplit("/", 1)[-1]] * len(part), pa.string())
-                        yield pa.record_batch([name, *part.columns], ["source_file", *columns])
+                    for part in csv.open_csv(_open_part(opened, place, member), **options):
+                        yield pa.record_batch([pa.array([source] * len(part), pa.string()), *part.columns], ["source_file", *columns])
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("path")
-    found = files.mapInArrow(members, "path string, member string")
-    return found.repartition(max(1, found.count())).mapInArrow(rows, schema)
+    return _csv_parts(spark, path, suffix).mapInArrow(rows, schema)
+
+
+def find_damaged_rows(spark: SparkSession, path: str | list[str], suffix: str = ".csv") -> DataFrame:
+    """Rows with more or fewer cells than their file's header: ``source_file, line, cells``, for the files that :func:`read_feed_files` reads.
+
+    ``line`` is the one on which the row starts, the header's being 1; line breaks inside quoted cells count.
+    """
+    names = ["source_file", "line", "cells"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for place, member, source in zip(*(column.to_pylist() for column in batch.columns)):
+                with ExitStack() as opened:
+                    reader = text_csv.reader(io.TextIOWrapper(_open_part(opened, place, member), encoding="utf-8-sig", newline=""))
+                    width = len(next(reader, []))
+                    start = reader.line_num + 1
+                    for cells in reader:
+                        if cells and len(cells) != width:
+                            yield pa.record_batch([pa.array([source]), pa.array([start], pa.int64()), pa.array([cells], pa.list_(pa.string()))], names)
+                        start = reader.line_num + 1
+
+    return _csv_parts(spark, path, suffix).mapInArrow(rows, "source_file string, line long, cells array<string>")
 
 
 def write_csv_archive(rows: DataFrame, path: str, member_col: str) -> None:

@@ -10,7 +10,7 @@ from fixtures import ATTRIBUTES, CLIMATES, COVID, DISEASES, GDP, PAYLOAD, write_
 from epiforge.plans import warehouse
 from epiforge.plans.source_files import refresh_from_files
 from epiforge.sources import TableStore
-from epiforge.sources.files import arrow_uri, read_feed_files, read_input, write_csv_archive
+from epiforge.sources.files import arrow_uri, find_damaged_rows, read_feed_files, read_input, write_csv_archive
 
 FEEDS = ("covid_daily", "h1n1_reports", "sars_reports", "mpox_reports")
 
@@ -26,6 +26,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(row.absent is None for row in found)
 
 
+def test_damaged_rows_are_set_apart_with_their_lines(spark, tmp_path):
+    # Lines made up for the test.
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "one.csv").write_text('a,b,c\n1,"two\nlines, quoted",3\nshort,row\n\n4,5,6\n7,8,9,"more, ""text"""\n,,\n', encoding="utf-8")
+    (tmp_path / "two.csv").write_bytes("\ufeffb,a\r\nx,y\r\nlone\r\n".encode())
+    (tmp_path / "three.CSV").write_text("a,b\n1\n")
+    (tmp_path / "empty.csv").write_text("")
+    bad = find_damaged_rows(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, bad)) == [("sub/one.csv", 4, ["short", "row"]), ("sub/one.csv", 7, ["7", "8", "9", 'more, "text"']), ("two.csv", 3, ["lone"])]
+    good = read_feed_files(spark, str(tmp_path), ["a", "b"], skip_damaged=True).collect()
+    assert sorted(map(str, map(tuple, good))) == sorted(map(str, [("sub/one.csv", "1", "two\nlines, quoted"), ("sub/one.csv", "4", "5"), ("sub/one.csv", None, None), ("two.csv", "y", "x")]))
+
+
 def test_object_store_addresses():
     assert arrow_uri("s3a://bucket/a b.zip") == "s3://bucket/a%20b.zip" and arrow_uri("file:/a") == "file:///a"
 
