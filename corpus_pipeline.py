@@ -15,20 +15,26 @@ from epiforge.llm import exact_dedup, mixing, queries, simhash, toxicity, window
 from epiforge.session import materialize
 
 
-ROW_KEY = "_row_key"
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, since ids may be null or repeated.
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, since ids may be null or repeated, and that column's name.
 
     It is written before anything reads it: numbers given anew by each scan might differ.
     """
-    return materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    key = _free_name(docs, "_row_key")
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
-def _chosen(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+def _chosen(keyed: DataFrame, key: str, rows: DataFrame) -> DataFrame:
     """The documents whose key is the ``doc_id`` of one of ``rows``, without the key."""
-    return keyed.join(rows.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi").drop(ROW_KEY)
+    return keyed.join(rows.select(F.col("doc_id").alias(key)), key, "left_semi").drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,22 +45,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    keyed = _keyed(docs)
-    return _chosen(keyed, exact_dedup.label_copies(keyed, id_col=ROW_KEY).where("kept"))
+    keyed, key = _keyed(docs)
+    return _chosen(keyed, key, exact_dedup.label_copies(keyed, id_col=key).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicate_groups(keyed, id_col=ROW_KEY, shingle_words=3, max_distance=2)
-    return _chosen(keyed, groups.where("doc_id = component_id"))
+    keyed, key = _keyed(docs)
+    groups = simhash.near_duplicate_groups(keyed, id_col=key, shingle_words=3, max_distance=2)
+    return _chosen(keyed, key, groups.where("doc_id = component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    keyed = _keyed(docs)
-    taken = mixing.mix_sources(keyed, id_col=ROW_KEY).where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), F.sequence(F.lit(1), F.col("copies")).alias("taken_copies"))
-    return keyed.join(taken, ROW_KEY).withColumn("taken_copies", F.explode("taken_copies")).select(docs.columns)
+    keyed, key = _keyed(docs)
+    copies = _free_name(docs, "_copies")
+    taken = mixing.mix_sources(keyed, id_col=key).where("copies > 0").select(F.col("doc_id").alias(key), F.sequence(F.lit(1), F.col("copies")).alias(copies))
+    return keyed.join(taken, key).withColumn(copies, F.explode(copies)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
