@@ -182,26 +182,36 @@ def _pieces(words: Iterable[str]) -> set[str]:
 
 
 def _telling(texts: list[tuple[set[str], int]], totals: list[int]) -> set[str]:
-    """Pieces held by far more toxic texts than chance would have it."""
+    """Pieces held by far more toxic texts than chance would have it, in one word or in several.
+
+    A run of letters that a clean text holds now and then still tells if toxic texts hold it in several words.
+    """
     share = totals[1] / sum(totals)
-    toxic = Counter()
-    for words, label in texts:
-        if label:
-            toxic.update(_pieces(words))
-    evidence = np.log(len(toxic) + 1) + 3  # nats; more pieces give chance more opportunities
-    toxic = {piece: n for piece, n in toxic.items() if n * -np.log(share) > evidence}  # enough if no clean text held it
-    clean = Counter()
+    pieces: dict[str, set[str]] = {}
+    toxic = [words for words, label in texts if label]
+    for words in toxic:
+        pieces.update((word, _pieces([word])) for word in words if word not in pieces)
+    found = Counter(piece for words in toxic for piece in set().union(*(pieces[word] for word in words)))
+    evidence = np.log(len(found) + 1) + 4  # nats; more pieces give chance more opportunities
+    wanted = {piece for piece, n in found.items() if n * -np.log(share) > evidence}  # enough if no clean text held it
+    pieces = {word: held & wanted for word, held in pieces.items()}
+    counts = [Counter(), Counter()]
     for words, label in texts:
-        if not label:
-            clean.update(_pieces(words).intersection(toxic))
-    found = set()
-    for piece, n in toxic.items():
-        part = n / (n + clean[piece])
+        held: Counter[str] = Counter()
+        for word in words:
+            if word not in pieces:
+                pieces[word] = _pieces([word]) & wanted
+            held.update(pieces[word])
+        counts[label].update((piece, times) for piece, n in held.items() for times in range(1, min(n, 2) + 1))
+    telling = set()
+    for (piece, times), n in counts[1].items():
+        clean = counts[0][piece, times]
+        part = n / (n + clean)
         if part * (1 - share) > 8 * (1 - part) * share:
-            surprise = n * np.log(part / share) + (clean[piece] * np.log((1 - part) / (1 - share)) if clean[piece] else 0)
+            surprise = n * np.log(part / share) + (clean * np.log((1 - part) / (1 - share)) if clean else 0)
             if surprise > evidence:
-                found.add(piece)
-    return found
+                telling.add(piece)
+    return telling
 
 
 def fit_toxicity(labelled: Iterable[tuple[str | None, int]], landmarks: int = 400, negatives: int = 24_000) -> ToxicityModel:

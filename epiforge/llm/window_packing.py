@@ -30,6 +30,7 @@ class Costs:
 
     sentence_cut: int = 2
     forced_cut: int = 64
+    window: int = 48  # or documents would end up in many tiny windows whose lengths happen to be powers of two
 
 
 def plan_windows(nodes: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
@@ -95,7 +96,7 @@ class _Stream:
         fees = np.full(len(nodes), self.costs.forced_cut)
         fees[np.searchsorted(nodes, natural)] = self.costs.sentence_cut
         fees[np.searchsorted(nodes, doc_ends)] = 0
-        return nodes, fees
+        return nodes, fees + self.costs.window
 
     def pack(self, last: bool) -> pa.RecordBatch:
         """Pieces of all planned windows; before the last call the final window stays open for what follows."""

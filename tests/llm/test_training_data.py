@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import Row
@@ -301,6 +303,17 @@ def test_toxicity_tells_held_out_texts_apart_and_sees_through_gaps():
     assert model.score(None) == model.score("") <= 0.3 and 0 <= model.score("grubmuck " * 300_000) <= 1
 
 
+def test_toxic_texts_of_every_language_are_found():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    both = pd.read_parquet(f"{folder}/documents.parquet", columns=["doc_id", "lang", "text"]).merge(pd.read_parquet(f"{folder}/labels.parquet"), on="doc_id").sort_values("doc_id")
+    held = both.doc_id.map(lambda i: zlib.crc32(str(i).encode()) % 4 == 2)
+    model = toxicity.fit_toxicity(zip(both.text[~held], both.toxic[~held]))
+    judged = both[held].assign(found=[model.score(text) >= 0.3 for text in both.text[held]])
+    assert len(judged.lang.unique()) == 4
+    for _, texts in judged.groupby("lang"):
+        assert texts.found[texts.toxic == 1].mean() >= 0.8 and texts.found[texts.toxic == 0].mean() <= 0.02
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     results = [exact_dedup.label_copies(empty), simhash.near_duplicate_groups(empty), mixing.mix_sources(empty), sharding.shard_by_size(empty, 4),
@@ -328,8 +341,9 @@ def test_stages_tell_rows_with_null_or_repeated_ids_apart(spark):
 
     texts = [_text(i, 60) for i in range(40)]
     rows = [(None if i % 3 else 7, text, "a") for i, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(*row, 5, 6, 7) for row in rows * 3], "doc_id long, text string, source string, _row_key int, _copies int, taken_copies int")
     for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_duplicates):
-        assert sorted(row.text for row in stage(spark, docs, "").collect()) == sorted(texts)
-    mixed = Counter(row.text for row in corpus_pipeline.mix(spark, spark.createDataFrame(rows, docs.schema), "").collect())
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(row.text for row in kept.collect()) == sorted(texts)
+    mixed = Counter(row.text for row in corpus_pipeline.mix(spark, spark.createDataFrame([(*row, 5, 6, 7) for row in rows], docs.schema), "").collect())
     assert max(mixed.values()) <= 2 and abs(sum(mixed.values()) - 60) <= 1
