@@ -18,7 +18,7 @@ def test_fact_path_stays_in_the_jvm_and_broadcasts_dimensions(spark):
     plan = plan_text(feeds.clean_covid(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
-    assert "partial_try_sum" in plan  # map-side combine before the shuffle
+    assert "partial_sum" in plan  # map-side combine before the shuffle
 
 
 def test_approx_distinct_places_within_error(spark):
