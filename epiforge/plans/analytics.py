@@ -265,22 +265,26 @@ def doubling_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_weekly_cases(spark: SparkSession, data_dir: str, half_life: float = 4.0) -> DataFrame:
-    """Next week's new confirmed cases per country and disease from a weighted linear trend over all weeks.
+def weekly_new_cases(facts: DataFrame) -> DataFrame:
+    """New cases per series and week with a report: the change of the running total since the last report of an earlier week.
 
-    New cases are the change of the running total between the last reports of two weeks, shared evenly among the weeks
-    in between when some had no report. A week counts half as much as one ``half_life`` weeks later. The
-    line through them is extended by one week and floored at 0; a single week is repeated.
+    It is shared evenly among the weeks since then when some had no report. The first week has none (NULL).
     """
-    facts = facts_frame(Inputs(spark, data_dir)).where("confirmed IS NOT NULL").withColumn("week_start", F.date_trunc("week", "_date").cast("date"))
+    facts = facts.where("confirmed IS NOT NULL").withColumn("week_start", F.date_trunc("week", "_date").cast("date"))
     weekly = latest_per_series(facts, [*SERIES, "week_start"], "_date", ["confirmed"])
-    series = Window.partitionBy(*SERIES)
-    before = series.orderBy("week_start")
+    before = Window.partitionBy(*SERIES).orderBy("week_start")
     weeks_between = F.datediff("week_start", F.lag("week_start").over(before)) / 7
-    weekly = weekly.select(
-        *SERIES, "week_start",
-        ((F.col("confirmed") - F.lag("confirmed").over(before)).cast("double") / weeks_between).alias("y"),
-        (F.datediff("week_start", F.max("week_start").over(series)) / 7).alias("x"),  # 0 in the last week
+    return weekly.select(*SERIES, "week_start", ((F.col("confirmed") - F.lag("confirmed").over(before)).cast("double") / weeks_between).alias("new_cases"))
+
+
+def forecast_weekly_cases(spark: SparkSession, data_dir: str, half_life: float = 4.0) -> DataFrame:
+    """Next week's new confirmed cases per country and disease from a weighted linear trend over all weeks.
+
+    A week counts half as much as one ``half_life`` weeks later. The line through the weeks is extended by one week and floored at 0; a single week is repeated.
+    """
+    weekly = weekly_new_cases(facts_frame(Inputs(spark, data_dir))).select(
+        *SERIES, "week_start", F.col("new_cases").alias("y"),
+        (F.datediff("week_start", F.max("week_start").over(Window.partitionBy(*SERIES))) / 7).alias("x"),  # 0 in the last week
     ).where("y IS NOT NULL").withColumn("weight", F.pow(F.lit(2.0), F.col("x") / half_life))
 
     def total(value: Column) -> Column:

@@ -12,12 +12,16 @@ from conftest import data_root
 from epiforge.plans import (
     analytics,
     analytics_sql,
+    corrections,
+    corrections_sql,
     dimensions,
     dimensions_sql,
     feeds,
     feeds_sql,
     monitoring,
     monitoring_sql,
+    outlook,
+    outlook_sql,
     warehouse,
     warehouse_sql,
 )
@@ -63,6 +67,9 @@ CASES = {
     "preview_statements": (warehouse.preview_statements, warehouse_sql.PREVIEW_STATEMENTS_SQL),
     "unresolved_places": (monitoring.unresolved_places, monitoring_sql.UNRESOLVED_PLACES_SQL),
     "feed_rejects_report": (monitoring.feed_rejects_report, monitoring_sql.FEED_REJECTS_REPORT_SQL),
+    "repair_country_totals": (corrections.repair_country_totals, corrections_sql.REPAIR_COUNTRY_TOTALS_SQL),
+    "nearby_case_load": (outlook.nearby_case_load, outlook_sql.NEARBY_CASE_LOAD_SQL),
+    "forecast_accuracy": (outlook.forecast_accuracy, outlook_sql.FORECAST_ACCURACY_SQL),
     "duplicate_feed_rows": (monitoring.duplicate_feed_rows, monitoring_sql.DUPLICATE_FEED_ROWS_SQL),
 }
 
