@@ -1,6 +1,7 @@
 """Near-duplicate clustering against a brute-force edit-distance computation."""
 
 import itertools
+import random
 
 from epiforge.operators.clusters import near_duplicate_components
 
@@ -41,3 +42,19 @@ def test_components_match_brute_force(spark):
     df = spark.createDataFrame([(t,) for t in texts + texts[:3]], "text string")
     got = {r["text"]: (r["cluster"], r["cluster_size"]) for r in near_duplicate_components(df).collect()}
     assert got == brute_force(sorted(set(texts)))
+
+
+def test_long_texts_match_brute_force(spark):
+    """Made-up texts around the length at which the method changes, and one as long as a paragraph, each with 0 to 3 edits."""
+    pick = random.Random(7)
+    texts = set()
+    for length in [*range(22, 30)] * 3 + [300, 1000]:
+        original = "".join(pick.choices("abcdé 😀", k=length))
+        for edits in (0, 1, 2, 2, 3, 3) if length < 1000 else (0, 2, 3):
+            text = list(original)
+            for _ in range(edits):
+                at = pick.randrange(len(text))
+                text[at : at + pick.choice([0, 1, 1])] = pick.choice(["", "x", "y"])
+            texts.add("".join(text))
+    got = near_duplicate_components(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["text"]: (r["cluster"], r["cluster_size"]) for r in got.collect()} == brute_force(sorted(texts))
