@@ -8,7 +8,9 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from epiforge.llm import collocations, language_id
 from epiforge.llm.conversation_repair import Grammar, repair_turns, summarise_repairs
@@ -51,6 +53,14 @@ def test_collocations_match_brute_force(spark, block_bytes, monkeypatch):
     assert sorted(found) == _brute_collocations(rows, 4, 4, 25, 80)
 
 
+def test_a_task_holds_few_blocks_of_a_relation_at_a_time(spark):
+    blocks = spark.range(40).coalesce(1).select(F.expr("CAST(array_join(transform(sequence(1, 60000), i -> uuid()), '') AS BINARY)").alias("words"))
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in collocations._persist(blocks).inputFiles()]
+    groups = [file.row_group(i) for file in files for i in range(file.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 40
+    assert max(group.total_byte_size for group in groups) < 3 * collocations.ROW_GROUP_BYTES
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
