@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import zipfile
+from random import Random
 
+import pytest
 from fixtures import ATTRIBUTES, CLIMATES, COVID, DISEASES, GDP, PAYLOAD, write_inputs
 
 from epiforge.plans import warehouse
 from epiforge.plans.source_files import refresh_from_files
 from epiforge.sources import TableStore
+from epiforge.sources import files as files_module
 from epiforge.sources.files import arrow_uri, find_damaged_rows, read_feed_files, read_input, write_csv_archive
 
 FEEDS = ("covid_daily", "h1n1_reports", "sars_reports", "mpox_reports")
@@ -39,6 +42,21 @@ def test_damaged_rows_are_set_apart_with_their_lines(spark, tmp_path):
     assert sorted(map(str, map(tuple, good))) == sorted(map(str, [("sub/one.csv", "1", "two\nlines, quoted"), ("sub/one.csv", "4", "5"), ("sub/one.csv", None, None), ("two.csv", "y", "x")]))
 
 
+@pytest.mark.parametrize("size", [17, 40, 64])
+def test_large_files_are_read_in_stretches_of_whole_rows(spark, tmp_path, monkeypatch, size):
+    # Lines made up for the test: quoted breaks and quotes, three kinds of line ends, damaged rows.
+    random = Random(3)
+    cells = ["1", "", "é", '"a\nb"', '"say ""hi"", all"', '"\r\n"', '""', '"x,y"']
+    text = "\ufeffa,b\n" + "".join(",".join(random.choice(cells) for _ in range(random.choice([1, 2, 2, 2, 3]))) + random.choice(["\n", "\r\n"]) for _ in range(120))
+    (tmp_path / "regular.csv").write_bytes(text.encode())
+    (tmp_path / "stray.csv").write_bytes(b'a,b\n5" pipe,1\n' * 9 + b'6" pipe\n')  # quotes inside plain cells
+    read = lambda: [sorted(map(str, frame.collect())) for frame in (find_damaged_rows(spark, str(tmp_path)), read_feed_files(spark, str(tmp_path), ["b", "a"], skip_damaged=True))]
+    whole = read()
+    monkeypatch.setattr(files_module, "PART_BYTES", size)
+    assert files_module._csv_parts(spark, str(tmp_path), ".csv").where("source_file = 'regular.csv'").count() > 5
+    assert read() == whole and len(whole[0]) > 20
+
+
 def test_object_store_addresses():
     assert arrow_uri("s3a://bucket/a b.zip") == "s3://bucket/a%20b.zip" and arrow_uri("file:/a") == "file:///a"
 
