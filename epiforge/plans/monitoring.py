@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiforge.functions import is_csv_member, parse_count, parse_iso_date
+from epiforge.operators.repeats import count_repeated
 from epiforge.operators.resolve import country_ids_by_code, resolve_places
 from epiforge.plans.context import Inputs
 from epiforge.plans.feeds import FEEDS, FeedSpec, member_filter, raw_places
@@ -119,15 +120,13 @@ def feed_rejects_report(spark: SparkSession, data_dir: str, quarantine: bool = T
 def duplicate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed table: values occurring more than once and the extra copies.
 
-    Counts whole rows with a partial aggregate (nulls compare equal in
-    grouping); only the counts are shuffled, never pairs of rows.
+    Nulls compare equal. Whole rows are only grouped where a hash of the row
+    occurs more than once, so memory doesn't hold every distinct row.
     """
     inputs = Inputs(spark, data_dir)
     parts = []
     for table in FEED_TABLES:
-        df = inputs.table(table)
-        counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        parts.append(counts.agg(
+        parts.append(count_repeated(inputs.table(table)).agg(
             F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("extra_rows")
         ).select(F.lit(table).alias("feed"), F.col("groups").cast("bigint"), F.col("extra_rows").cast("bigint")))
     return _union(parts)
