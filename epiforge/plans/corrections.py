@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epiforge.functions import normalize_name, parse_count, parse_iso_date
 from epiforge.operators.ids import assign_ids
+from epiforge.operators.repeats import drop_repeated
 from epiforge.operators.rollup import sum_measures
 from epiforge.plans.api_log import MEASURES, ApiContext, _statement_values, changed_tables
 from epiforge.plans.api_replay import SUCCESS, first_counts, log_writes, settle
@@ -27,7 +28,7 @@ def repair_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``carried`` counts the provinces whose confirmed cases come from an earlier date.
     """
     inputs = Inputs(spark, data_dir)
-    rows = inputs.table(COVID.table).where(member_filter(COVID)).distinct().select(
+    rows = drop_repeated(inputs.table(COVID.table).where(member_filter(COVID))).select(
         parse_iso_date("date").alias("_date"), F.col("country_region").alias("place"), F.coalesce(normalize_name("province_state"), F.lit("")).alias("province"),
         parse_count("confirmed").alias("confirmed"), parse_count("deaths").alias("deaths"),
     ).where("_date IS NOT NULL AND (confirmed IS NOT NULL OR deaths IS NOT NULL)")
