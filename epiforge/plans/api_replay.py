@@ -1,16 +1,19 @@
-"""The request log replayed: every write sees all earlier ones, across all tables, without a loop over requests.
+"""The request log replayed: every write sees all earlier ones, across all tables.
 
 Whether a write succeeds hangs on a few counts at its moment: does its target exist, do the rows it refers to, is its name or
 pair taken, do others refer to what it deletes, and how many rows its table has numbered. Every successful write changes such
-counts. So each round assumes the outcomes of the round before, adds the changes up in log order, and decides all requests anew.
-A request depends on earlier ones only; so once a round changes nothing, every outcome is the one that a replay one by one would give.
-The number of rounds is that of the longest chain of requests that overturn each other, usually a handful.
+counts. The log is cut into blocks of successive requests, and tasks replay all blocks at once, each from the counts that the blocks before
+it left in the last round. After a round, one more block from the top is surely right; once the blocks leave the same
+counts as before, every outcome is the one that a replay of the whole log in order would give.
 
-Sums in log order are made in blocks of requests, so that a row or table that most of the log is about is no single task's work.
+So there are never more rounds than blocks, however long the chains of requests that overturn each other, and no task holds more than a block.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ from epiforge.session import materialize
 LINKS = "country_climat_type"
 UNIQUE_NAMES = {"continent": 50, "climat_type": 255}
 SUCCESS = ("inserted", "updated", "deleted")
-BEFORE_LOG = -1  # seq of what the tables held at first
-BLOCK = 100_000  # numbers of the log whose requests are summed together
+BLOCK = 200_000  # requests that one task replays
+FIRST = -1  # block of what the tables held before the log
 
 # Child table -> (parent table, referring column).
 PARENTS = {child: [(parent, column) for parent, referring in CHILDREN.items() for table, column in referring if table == child]
@@ -123,75 +126,90 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _earlier(entries: DataFrame, key: str, value: str, out: str, add_up: bool, block: int) -> DataFrame:
-    """``entries`` with the sum, or the last that isn't null, of ``value`` over the entries of the same key and a lower ``seq``."""
-    entries = entries.withColumn("_block", F.floor(F.col("seq") / block))
-    total = F.sum(value) if add_up else F.max_by(value, F.when(F.col(value).isNotNull(), F.col("seq")))
-    blocks = entries.groupBy(key, "_block").agg(total.alias("_total"))
-    past = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(key, "_block", (F.sum("_total") if add_up else F.last("_total", ignorenulls=True)).over(past).alias("_past"))
-    within = Window.partitionBy(key, "_block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    entries = entries.withColumn("_within", (F.sum(value) if add_up else F.last(value, ignorenulls=True)).over(within))
-    both = F.coalesce("_past", F.lit(0)) + F.coalesce("_within", F.lit(0)) if add_up else F.coalesce("_within", "_past")
-    return entries.join(blocks, [key, "_block"], "left").withColumn(out, both).drop("_block", "_within", "_past")
-
-
-def decide(state: DataFrame, counts: DataFrame, versions: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Outcomes of all requests, given that the others end as ``state`` says."""
-    done = F.col("outcome").isin(*SUCCESS)
-    row = F.when(F.col("resource") != LINKS, F.concat_ws(":", "resource", F.col("key")))
-    written = state.withColumn("row", F.when(F.col("key").isNotNull(), row)).withColumn("version", F.when(done & (F.col("op") != "delete"), F.col("holds")))
-    known = _earlier(written.unionByName(versions.withColumn("seq", F.lit(BEFORE_LOG).cast("long")), allowMissingColumns=True), "row", "version", "held", False, block)
-    none = F.array().cast("array<string>")
-    known = known.where(F.col("seq") != BEFORE_LOG).withColumn("held", F.coalesce("let_go", "held", none)).withColumn("holds", F.coalesce("holds", none))
-
-    exist = lambda key: _count_of("exist", F.col("resource"), F.col(key))
-    change = lambda names, delta: F.transform(names, lambda name: F.struct(name.alias("count"), F.lit(delta).cast("long").alias("delta")))
-    gone = F.when(F.col("op") != "insert", F.col("held")).otherwise(none)
-    ends = F.when((F.col("op") == "delete") | F.col("moved_to").isNotNull(), F.array(exist("target"))).otherwise(none)
-    starts = F.when((F.col("op") == "insert") & F.col("key").isNotNull() | F.col("moved_to").isNotNull(), F.array(exist("key"))).otherwise(none)
-    numbered = (F.col("op") == "insert") & (F.col("resource") != LINKS)
-    ids = F.when(numbered, F.array(F.concat(F.lit("ids:"), "resource"))).otherwise(none)
-    changes = known.where(done).select("seq", F.explode(F.concat(change(gone, -1), change(ends, -1), change(F.col("holds"), 1), change(starts, 1), change(ids, 1))).alias("c")).select("seq", "c.*")
-
-    ask = lambda names, role: F.transform(names, lambda name: F.struct(F.lit(role).alias("role"), name.alias("count")))
-    refs = F.filter("holds", lambda name: name.startswith("refs:"))
-    names = F.filter("holds", lambda name: name.startswith("name:") & ~F.array_contains(gone, name))  # a row may keep its own name
-    new_pair = F.when((F.col("op") == "insert") & (F.col("resource") == LINKS), F.array(exist("target"))).when(F.col("moved_to").isNotNull(), F.array(exist("moved_to"))).otherwise(none)
-    questions = F.concat(
-        ask(F.transform(refs, lambda name: F.concat(F.lit("exist"), F.substring(name, 5, 1 << 30))), "parent"),
-        ask(F.when(F.col("op") != "insert", F.array(exist("target"))).otherwise(none), "target"),
-        ask(F.concat(names, new_pair), "taken"),
-        ask(F.when((F.col("op") == "delete") & (F.col("resource") != LINKS), F.array(_count_of("refs", F.col("resource"), F.col("target")))).otherwise(none), "children"),
-        ask(ids, "ids"),
-    )
-    asked = known.where(~F.col("bad")).select("seq", F.explode(questions).alias("q")).select("seq", "q.*")
-    ledger = _union([asked.withColumn("delta", F.lit(0).cast("long")), changes, counts.withColumn("seq", F.lit(BEFORE_LOG).cast("long"))])
-    answers = _earlier(ledger, "count", "delta", "value", True, block).where("role IS NOT NULL")
-    of = lambda role, best: best(F.when(F.col("role") == role, F.col("value"))).alias(f"_{role}")
-    answers = answers.groupBy("seq").agg(of("parent", F.min), of("target", F.min), of("taken", F.max), of("children", F.max), of("ids", F.max))
-
-    outcome = (
-        F.when(F.col("bad") | (F.coalesce("_parent", F.lit(1)) < 1), "invalid")
-        .when(F.coalesce("_target", F.lit(1)) < 1, "not_found")
-        .when(F.coalesce("_taken", F.lit(0)) > 0, "conflict")
-        .when(F.coalesce("_children", F.lit(0)) > 0, "restricted")
-        .otherwise(F.element_at(F.create_map(*map(F.lit, ("insert", "inserted", "update", "updated", "delete", "deleted"))), F.col("op")))
-    )
-    key = F.when(F.col("op").isin("update", "delete") | (F.col("resource") == LINKS), F.coalesce("moved_to", "target"))
-    decided = state.drop("outcome", "key").join(answers, "seq", "left").withColumn("outcome", outcome)
-    return decided.withColumn("key", F.when(numbered & (F.col("outcome") == "inserted"), (F.col("_ids") + 1).cast("string")).otherwise(key)).select(state.columns)
+def _asked(log: DataFrame) -> DataFrame:
+    """The counts and row versions (``block, name``) that the requests of each block may ask for."""
+    resource, none = F.col("resource"), F.array().cast("array<string>")
+    held = F.coalesce("holds", none)
+    single, insert = resource != LINKS, F.col("op") == "insert"
+    parents = F.transform(F.filter(held, lambda name: name.startswith("refs:")), lambda name: F.concat(F.lit("exist"), F.substring(name, 5, 1 << 30)))
+    others = F.array_compact(F.array(
+        *(F.when(F.col(key).isNotNull(), _count_of("exist", resource, F.col(key))) for key in ("target", "moved_to")),
+        F.when(single & (F.col("op") == "delete"), _count_of("refs", resource, F.col("target"))),
+        F.when(single & insert, F.concat(F.lit("ids:"), resource)), F.when(single & ~insert, F.concat_ws(":", resource, "target")),
+    ))
+    names = F.concat(parents, F.filter(held, lambda name: name.startswith("name:")), others)
+    return log.where(~F.col("bad")).select("block", F.explode(names).alias("name")).distinct()
+
+
+def _replay_block(requests: pa.Table, before: pa.Table) -> pa.Table:
+    """Task function: the outcomes of a block's requests, one after the other, and what they change in all."""
+    now = Counter({name: value for name, value in zip(before["name"].to_pylist(), before["value"].to_pylist()) if value})
+    versions = {name: version for name, version in zip(before["name"].to_pylist(), before["version"].to_pylist()) if version is not None}
+    changes, written, outcomes, keys = Counter(), {}, [], []
+    requests = requests.sort_by("seq")
+    for part in requests.select(["resource", "op", "target", "moved_to", "bad", "holds", "let_go"]).to_batches(max_chunksize=10_000):
+        for resource, op, target, moved_to, bad, holds, let_go in zip(*(column.to_pylist() for column in part.columns)):
+            holds, exist, numbered = holds or [], f"exist:{resource}:", op == "insert" and resource != LINKS
+            gone = [] if op == "insert" else let_go if let_go is not None else versions.get(f"{resource}:{target}", [])
+            key = None if numbered else moved_to or target
+            taken = [name for name in holds if name.startswith("name:") and name not in gone]  # a row may keep its own name
+            if resource == LINKS and op != "delete":
+                taken.append(f"{exist}{key}")
+            if bad or any(now[f"exist{name[4:]}"] < 1 for name in holds if name.startswith("refs:")):
+                outcome = "invalid"
+            elif op != "insert" and now[exist + target] < 1:
+                outcome = "not_found"
+            elif any(now[name] > 0 for name in taken):
+                outcome = "conflict"
+            elif op == "delete" and resource != LINKS and now[f"refs:{resource}:{target}"] > 0:
+                outcome = "restricted"
+            else:
+                outcome = {"insert": "inserted", "update": "updated", "delete": "deleted"}[op]
+                change = [(name, -1) for name in gone] + [(name, 1) for name in holds]
+                if numbered:
+                    key = str(now[f"ids:{resource}"] + 1)
+                    change.append((f"ids:{resource}", 1))
+                if op == "delete" or moved_to:
+                    change.append((exist + target, -1))
+                if op == "insert" or moved_to:
+                    change.append((exist + key, 1))
+                for name, delta in change:
+                    now[name] += delta
+                    changes[name] += delta
+                if resource != LINKS and op != "delete":
+                    versions[f"{resource}:{key}"] = written[f"{resource}:{key}"] = holds
+            outcomes.append(outcome)
+            keys.append(key)
+    left = [(name, delta, None) for name, delta in changes.items() if delta] + [(name, None, holds) for name, holds in written.items()]
+    names, deltas, holds = zip(*left) if left else ([], [], [])
+    more, none = len(left), [None] * len(outcomes)
+    return pa.table({
+        "block": pa.array([requests["block"][0].as_py()] * (len(outcomes) + more), pa.int32()),
+        "seq": pa.array(requests["seq"].to_pylist() + [None] * more, pa.int64()),
+        "outcome": pa.array(outcomes + [None] * more, pa.string()), "key": pa.array(keys + [None] * more, pa.string()),
+        "name": pa.array([*none, *names], pa.string()), "delta": pa.array([*none, *deltas], pa.int64()), "version": pa.array([*none, *holds], pa.list_(pa.string())),
+    })
 
 
 def settle(writes: DataFrame, counts: DataFrame, versions: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Rounds of :func:`decide` until nothing changes; at first, every request that isn't bad counts as invalid."""
-    state = writes.withColumn("outcome", F.lit("invalid")).withColumn("key", F.coalesce("moved_to", "target"))
-    mark = None
-    while True:
-        state = materialize(decide(state, counts, versions, block))
-        before, mark = mark, state.agg(F.sum(F.xxhash64("seq", "outcome", "key").cast("decimal(38,0)"))).first()[0]
+    """``writes`` with ``outcome`` and ``key``: blocks of about ``block`` requests are replayed in rounds until they leave the same counts."""
+    blocks = max(1, -(-writes.count() // block))
+    log = materialize(writes.repartitionByRange(blocks, "seq").withColumn("block", F.spark_partition_id()))
+    asked = materialize(_asked(log))
+    first = materialize(_union([counts.withColumnRenamed("count", "name"), versions.withColumnRenamed("row", "name")]).withColumn("block", F.lit(FIRST)))
+    past = Window.partitionBy("name").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    left, mark = first, None
+    for _ in range(blocks):
+        known = _union([left, asked.withColumn("asked", F.lit(True))]).select(
+            "block", "name", "asked", F.sum("delta").over(past).alias("value"), F.last("version", ignorenulls=True).over(past).alias("version"))
+        replayed = materialize(log.groupBy("block").cogroup(known.where("asked").drop("asked").groupBy("block")).applyInArrow(
+            _replay_block, "block int, seq long, outcome string, key string, name string, delta long, version array<string>"))
+        changes = replayed.where("name IS NOT NULL").select("block", "name", "delta", "version")
+        before, mark = mark, changes.agg(F.sum(F.xxhash64("block", "name", "delta", "version").cast("decimal(38,0)"))).first()[0]
         if mark == before:
-            return state
+            break
+        left = first.unionByName(changes, allowMissingColumns=True)
+    return log.drop("block").join(replayed.where("seq IS NOT NULL").select("seq", "outcome", "key"), "seq")
 
 
 def final_tables(ctx: ApiContext, settled: DataFrame) -> dict[str, DataFrame]:
@@ -201,7 +219,7 @@ def final_tables(ctx: ApiContext, settled: DataFrame) -> dict[str, DataFrame]:
     for table, pk in PRIMARY_KEYS.items():
         base = ctx.tables[table]
         mine = done.where(F.col("resource") == table)
-        last = mine.groupBy(F.col("key").cast(base.schema[pk].dataType).alias(pk)).agg(F.max_by(F.struct("op", "body"), "seq").alias("last")).select(pk, "last.*")
+        last = mine.groupBy(F.col("key").try_cast(base.schema[pk].dataType).alias(pk)).agg(F.max_by(F.struct("op", "body"), "seq").alias("last")).select(pk, "last.*")
         values = _statement_values() if table == "statement" else _dimension_values(table)
         left = last.where("op != 'delete'").select(pk, *values)
         tables[table] = base.join(last, pk, "left_anti").unionByName(left.select(*base.columns))
@@ -222,7 +240,7 @@ def replay_api_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ctx = ApiContext(spark, data_dir)
     writes = materialize(log_writes(ctx))
-    settled = settle(writes.drop("body"), *first_counts(ctx, writes)).join(writes.select("seq", "body"), "seq")
+    settled = materialize(settle(writes.drop("body"), *first_counts(ctx, writes)).join(writes.select("seq", "body"), "seq"))
     store = changed_tables(spark, "replay_api_log")
     for name, table in final_tables(ctx, settled).items():
         store.write(name, table)

@@ -9,9 +9,11 @@ from datetime import datetime
 import pytest
 from fixtures import write_inputs
 
+from epiforge.plans import api_replay
 from epiforge.plans.api_log import ApiContext
 from epiforge.plans.api_replay import final_tables, first_counts, log_writes, replay_api_log, settle
 from epiforge.plans.warehouse import WAREHOUSE_TABLES
+from epiforge.session import materialize
 
 PARENTS = {"statement": {"id_disease": "disease", "id_country": "country"}, "country": {"id_continent": "continent", "id_region": "region"}}
 CHILDREN = {"country": [("statement", "id_country")], "disease": [("statement", "id_disease")], "region": [("country", "id_region")], "continent": [("country", "id_continent")], "climat_type": []}
@@ -126,3 +128,20 @@ def test_replay_writes_all_tables(spark, tmp_path):
 
     assert replay_api_log(spark, folder).count() == 30
     assert all(changed_tables(spark, "replay_api_log").exists(table) for table in WAREHOUSE_TABLES)
+
+
+def test_a_chain_of_requests_takes_no_more_rounds_than_blocks(spark, tmp_path, monkeypatch):
+    """Every request takes the name that the one before it gave up, so each hangs on all earlier ones."""
+    names = {row.id_continent: row.name for row in ApiContext(spark, write_inputs(spark, str(tmp_path / "first"))).tables["continent"].collect()}
+    free, requests = "free", []
+    for seq in range(40):
+        continent = sorted(names)[seq % len(names)]
+        requests.append((seq, datetime(2023, 4, 1), "PUT", f"/api/continent/{continent}", json.dumps({"name": free})))
+        free, names[continent] = names[continent], free
+    ctx = ApiContext(spark, write_inputs(spark, str(tmp_path / "log"), api_requests=requests))
+    writes = materialize(log_writes(ctx))
+    counts, versions = first_counts(ctx, writes)
+    written = []
+    monkeypatch.setattr(api_replay, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    assert {row.outcome for row in settle(writes, counts, versions, block=20).collect()} == {"updated"}
+    assert len(written) <= 3 + 2  # the log, what it asks for, the first counts, and a round for each block
