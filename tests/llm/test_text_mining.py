@@ -151,3 +151,12 @@ def test_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, None, "text"), (2, "aa", "123")], "doc_id long, lang string, text string")
     model = language_id.train_languages(docs)
     assert [tuple(row[0]) for row in docs.select(language_id.identify_language(model, docs.text)).collect()] == [("und", 0.0, True)] * 2
+
+
+def test_python_gets_a_few_blocks_at_a_time(spark, monkeypatch):
+    setting, persist, seen = "spark.sql.execution.arrow.maxBytesPerBatch", collocations._persist, set()
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(collocations, "_persist", lambda relation: seen.add(spark.conf.get(setting)) or persist(relation))
+    docs = spark.createDataFrame([("en", "a b. a b")], "lang string, text string")
+    assert [row.phrase for row in collocations.mine_collocations(docs, least=2).collect()] == ["a b"]
+    assert seen == {str(collocations.BATCH_BYTES)} and spark.conf.get(setting) == before
