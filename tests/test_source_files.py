@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import zipfile
 from random import Random
@@ -101,3 +103,26 @@ def test_a_refresh_from_files_equals_the_load_of_tables(spark, tmp_path):
     others = refresh_from_files(spark, str(files), aliases)
     assert others.count() == len([row for row in expected if row.id_disease != 3])
     assert {row.feed: row.status for row in store.read("load_status").collect()} == {"covid": "loaded", "h1n1": "loaded", "sars": "failed", "monkeypox": "loaded"}
+
+
+@pytest.mark.parametrize("plain_files", [True, False])
+def test_large_members_are_written_and_read_by_several_tasks(spark, tmp_path, monkeypatch, plain_files):
+    # Cells made up for the test: quotes, line breaks and letters of several bytes.
+    random = Random(5)
+    cells = ["1", "", "é漢", "a\nb", 'say "hi", all', "\r\n", "x,y"]
+    rows = [(random.choice(["a.csv", "b/é.csv"]), str(i), random.choice(cells)) for i in range(3000)]
+    monkeypatch.setattr(files_module, "PART_BYTES", 2000)
+    if not plain_files:
+        monkeypatch.setattr(files_module.fs, "LocalFileSystem", type(None))  # as in a store whose files have one writer
+    frame = spark.createDataFrame(rows, "member string, first string, second string").repartition(16)
+    write_csv_archive(frame, f"{tmp_path}/all.zip", "member")
+    assert [file.name for file in tmp_path.iterdir()] == ["all.zip"]
+    parts = files_module._csv_parts(spark, f"{tmp_path}/all.zip", ".csv")
+    assert parts.count() > 10 and parts.select("member").distinct().count() == 2
+    found = read_feed_files(spark, f"{tmp_path}/all.zip", ["second", "first"]).collect()
+    assert sorted((r.source_file, r.first, r.second or "") for r in found) == sorted(rows)
+    assert find_damaged_rows(spark, f"{tmp_path}/all.zip").isEmpty()
+    with zipfile.ZipFile(tmp_path / "all.zip") as archive:  # a plain reader finds the same, with the right checksums
+        assert archive.testzip() is None
+        plain = [(name, *row) for name in archive.namelist() for row in list(csv.reader(io.TextIOWrapper(archive.open(name), "utf-8", newline="")))[1:]]
+    assert sorted(plain) == sorted(rows)
