@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epiforge.plans import analytics, dimensions, warehouse
 from epiforge.plans.context import Inputs
-from epiforge.plans.feeds import FEEDS
+from epiforge.plans.feeds import FEED_BY_NAME, FEEDS, parsed_rows, sum_accepted
 from epiforge.plans.landed_totals import landed_place_totals
 from epiforge.plans.monitoring import _reasons, resolved_places
 from epiforge.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
@@ -97,3 +97,17 @@ def test_forecast_shares_silent_weeks_and_uses_all(spark, tmp_path):
     folder = write_inputs(spark, str(tmp_path), covid_daily=rows)
     found = analytics.forecast_weekly_cases(spark, folder).where(F.col("id_disease") == 1).first()
     assert found.weeks_used == 3 and found.forecast_new_confirmed == pytest.approx(10)
+
+
+def test_cells_of_a_feed_are_parsed_once(spark, tmp_path):
+    inputs = Inputs(spark, write_inputs(spark, str(tmp_path)))
+    plan = sum_accepted(parsed_rows(inputs, [FEED_BY_NAME["covid"]]), ["_date", "place"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as decimal(38,18)") == len(FEED_BY_NAME["covid"].measures)
+
+
+def test_sources_are_traced_without_reading_the_feeds_again(spark, tmp_path, monkeypatch):
+    folder = write_inputs(spark, str(tmp_path))
+    facts = warehouse.statements_frame(Inputs(spark, folder)).agg(F.sum("confirmed")).first()[0]
+    read = Inputs._read
+    monkeypatch.setattr(Inputs, "_read", lambda self, name: pytest.fail(f"{name} is read") if name in {spec.table for spec in FEEDS} else read(self, name))
+    assert warehouse.trace_facts_to_sources(spark, folder).agg(F.sum("confirmed")).first()[0] == facts > 0
