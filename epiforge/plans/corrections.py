@@ -12,9 +12,10 @@ from epiforge.operators.rollup import sum_measures
 from epiforge.plans.api_log import MEASURES, ApiContext, _statement_values, changed_tables
 from epiforge.plans.api_replay import SUCCESS, first_counts, log_writes, settle
 from epiforge.plans.context import Inputs
-from epiforge.plans.feeds import COVID, FEEDS, clean_feed, member_filter, place_country_ids, roll_up_feeds
+from epiforge.plans.feeds import COVID, FEEDS, clean_feed, countries_of, country_totals, member_filter
+from epiforge.plans.landed_totals import landed_place_totals
 from epiforge.plans.warehouse import STATEMENT_COLUMNS, conform_facts, number_facts, statements_frame
-from epiforge.session import bounded_broadcast, materialize
+from epiforge.session import materialize
 
 FACT_KEY = ("id_disease", "id_country", "_date")
 
@@ -33,8 +34,7 @@ def repair_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_count("confirmed").alias("confirmed"), parse_count("deaths").alias("deaths"),
     ).where("_date IS NOT NULL AND (confirmed IS NOT NULL OR deaths IS NOT NULL)")
     per_place = materialize(sum_measures(rows, ["_date", "place", "province"], ["confirmed", "deaths"]))
-    ids = bounded_broadcast(place_country_ids(inputs, per_place.select("place")), per_place.count())
-    reports = sum_measures(per_place.join(ids, "place"), ["id_country", "province", "_date"], ["confirmed", "deaths"])
+    reports = sum_measures(per_place.join(countries_of(inputs, per_place), "place"), ["id_country", "province", "_date"], ["confirmed", "deaths"])
 
     before = Window.partitionBy("id_country", "province").orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
     changes = []
@@ -56,8 +56,8 @@ def repair_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts_before(spark: SparkSession, data_dir: str, late_members: str) -> DataFrame:
     """The numbered facts as they were before the COVID-19 members landed whose name contains ``late_members``."""
     inputs = Inputs(spark, data_dir)
-    inputs._tables[COVID.table] = inputs.table(COVID.table).where(~F.col(COVID.member_col).contains(late_members))
-    return materialize(number_facts(conform_facts(roll_up_feeds(inputs, FEEDS))))
+    early = landed_place_totals(inputs).where((F.col("feed") != COVID.feed) | ~F.col("source").contains(late_members))
+    return materialize(number_facts(conform_facts(country_totals(inputs, FEEDS, early))))
 
 
 def keep_edits(ctx: ApiContext, new: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fixtures import COVID, write_inputs
 from test_api_replay import _replay, _requests
 
 from epiforge.plans.api_log import MEASURES, ApiContext, changed_tables
+from epiforge.plans.context import Inputs
 from epiforge.plans.corrections import facts_before, refresh_keeping_edits
 from epiforge.plans.warehouse import statements_frame
 
@@ -66,3 +67,11 @@ def test_without_edits_a_refresh_is_a_plain_load(spark, tmp_path):
     written = changed_tables(spark, "refresh_keeping_edits").read("statement")
     facts = statements_frame(ApiContext(spark, folder).inputs)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, facts.collect()), key=lambda row: row[0])
+
+
+def test_earlier_facts_are_built_without_reading_the_feeds_again(spark, tmp_path, monkeypatch):
+    folder = write_inputs(spark, str(tmp_path), covid_daily=_feed())
+    facts = statements_frame(ApiContext(spark, folder).inputs).count()
+    read = Inputs._read
+    monkeypatch.setattr(Inputs, "_read", lambda self, name: pytest.fail(f"{name} is read") if name == "covid_daily" else read(self, name))
+    assert facts_before(spark, folder, "late").count() == facts - 1
